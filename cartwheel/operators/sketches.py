@@ -1,0 +1,37 @@
+"""Bounded-memory summaries that Spark does not ship: heavy hitters.
+
+``heavy_hitters`` keeps a Misra-Gries summary of at most ``capacity`` counters
+per task (each Arrow batch is counted exactly with pandas, merged into the
+task's counters, and pruned by subtracting the (capacity+1)-th largest
+counter).  Task summaries are added together by a normal grouped sum.  Every
+resulting count under-estimates the true count by at most N / (capacity + 1),
+where N is the number of input rows, whatever the partitioning; memory per
+task is bounded by the capacity plus one batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarise(capacity: int, key: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for batch in batches:
+            counters = counters.add(batch[key].value_counts(), fill_value=0)
+            if len(counters) > capacity:
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        yield pd.DataFrame({key: counters.index.astype("int64"), "count": counters.to_numpy(dtype="int64")})
+    return run
+
+
+def heavy_hitters(df: DataFrame, key: str, capacity: int = 2000) -> DataFrame:
+    """``key, count``: estimated counts of frequent non-null keys (under-estimates, bounded error)."""
+    keys = df.select(F.col(key).cast("long").alias(key)).where(F.col(key).isNotNull())
+    partial = keys.mapInPandas(_summarise(capacity, key), schema=f"{key} long, count long")
+    return partial.groupBy(key).agg(F.sum("count").alias("count"))
