@@ -166,8 +166,8 @@ QUALIFY rank <= 100
 """
 
 
-def active_day_runs(days: DataFrame, key: str = "user_id", day: str = "day") -> DataFrame:
-    """Runs of consecutive dates per key: ``key, start, end, days``.
+def active_day_runs(days: DataFrame, key: str = "user_id", day: str = "day", measure: str | None = None) -> DataFrame:
+    """Runs of consecutive dates per key: ``key, start, end, days`` (and the sum of ``measure``).
 
     ``days`` holds distinct (key, date) rows.  Consecutive dates share the
     value ``date - row_number``; each user's window holds at most one row per
@@ -175,8 +175,10 @@ def active_day_runs(days: DataFrame, key: str = "user_id", day: str = "day") ->
     """
     w = Window.partitionBy(key).orderBy(day)
     grouped = days.withColumn("_grp", F.date_sub(F.col(day), F.row_number().over(w).cast("int")))
-    return grouped.groupBy(key, "_grp").agg(
-        F.min(day).alias("start"), F.max(day).alias("end"), F.count(F.lit(1)).alias("days")).drop("_grp")
+    aggs = [F.min(day).alias("start"), F.max(day).alias("end"), F.count(F.lit(1)).alias("days")]
+    if measure:
+        aggs.append(F.sum(measure).alias(measure))
+    return grouped.groupBy(key, "_grp").agg(*aggs).drop("_grp")
 
 
 def user_active_streaks(spark: SparkSession, folder: str) -> DataFrame:
