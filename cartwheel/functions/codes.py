@@ -7,6 +7,7 @@ All are native Spark expressions (whole-stage code generation), except
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.schemas import AGE_BANDS, GENDERS, SEASON_YEAR
+from pyspark import cloudpickle
+
+# Python workers need not have this package installed: its functions travel with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def col_of(c: str | Column) -> Column:

@@ -11,11 +11,16 @@ task is bounded by the capacity plus one batch.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
+
+# Python workers need not have this package installed: its functions travel with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _summarise(capacity: int, key: str):
