@@ -56,6 +56,11 @@ def cast_codes(df: DataFrame, columns: list[str], to: str = "int") -> DataFrame:
     return df.withColumns(out)
 
 
+def weighted_indicator(column: str | Column, code: int, weight: str | Column) -> Column:
+    """``weight`` where ``column`` equals ``code``, else 0 (null ``column`` gives 0)."""
+    return F.when(col_of(column) == code, col_of(weight)).otherwise(F.lit(0))
+
+
 def day_date(ts: str | Column = "time_stamp", year: int = SEASON_YEAR) -> Column:
     """A ``mmdd`` day code as a date of ``year``; null when it names no date."""
     ts = col_of(ts)

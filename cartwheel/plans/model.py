@@ -66,6 +66,7 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def accuracy_of(scored: DataFrame) -> DataFrame:
+    """Share of scored rows whose predicted class equals the label."""
     return scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
 
 
@@ -124,12 +125,16 @@ def forest_for(spark: SparkSession, folder: str, seed: int = 42, num_trees: int
     return fit_forest(train, num_trees, seed)
 
 
+def feature_importances(spark: SparkSession, model: PipelineModel, columns: list[str] = FEATURES) -> DataFrame:
+    """``feature, importance``: the forest's impurity-based importances, normalised over the features."""
+    weights = model.stages[-1].featureImportances.toArray().tolist()
+    return spark.createDataFrame([(f, float(w)) for f, w in zip(columns, weights)], "feature string, importance double")
+
+
 def repeat_buyer_feature_importances(spark: SparkSession, folder: str, seed: int = 42, num_trees: int = 200,
                                      model_dir: str | None = None) -> DataFrame:
     """Impurity-based importance of each of the ten features in the fitted forest."""
-    forest = forest_for(spark, folder, seed, num_trees, model_dir).stages[-1]
-    weights = forest.featureImportances.toArray().tolist()
-    return spark.createDataFrame([(f, float(w)) for f, w in zip(FEATURES, weights)], "feature string, importance double")
+    return feature_importances(spark, forest_for(spark, folder, seed, num_trees, model_dir))
 
 
 def score_test_pairs(spark: SparkSession, folder: str, seed: int = 42, num_trees: int = 200,

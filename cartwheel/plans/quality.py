@@ -89,3 +89,26 @@ SELECT CAST(row_number() OVER (ORDER BY received_at NULLS FIRST, {', '.join(c +
 FROM user_log
 QUALIFY pos <= 10
 """
+
+
+def item_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Items logged under more than one category or brand, with how many of each and their rows.
+
+    An item is meant to keep one category and one brand; conflicts make
+    category and brand reports disagree with item reports.
+    """
+    log = tables.user_log(spark, folder).where(F.col("item_id").isNotNull())
+    per_item = log.groupBy("item_id").agg(
+        F.count_distinct("cat_id").alias("categories"),
+        F.count_distinct("brand_id").alias("brands"),
+        F.count(F.lit(1)).alias("rows"))
+    return per_item.where((F.col("categories") > 1) | (F.col("brands") > 1))
+
+
+ITEM_ATTRIBUTE_CONFLICTS_SQL = """
+SELECT item_id, CAST(count(DISTINCT cat_id) AS BIGINT) AS categories,
+       CAST(count(DISTINCT brand_id) AS BIGINT) AS brands, CAST(count(*) AS BIGINT) AS rows
+FROM user_log WHERE item_id IS NOT NULL
+GROUP BY item_id
+HAVING count(DISTINCT cat_id) > 1 OR count(DISTINCT brand_id) > 1
+"""

@@ -39,3 +39,8 @@ def read_key_list(spark: SparkSession, path: str, column: str = "user_id") -> Da
     lines = spark.read.text(path)
     ids = F.expr("try_cast(trim(value) AS BIGINT)")
     return lines.select(ids.alias(column)).where(F.col(column).isNotNull()).distinct()
+
+
+def drop_header_lines(lines: DataFrame, header: str, column: str = "value") -> DataFrame:
+    """Remove every line equal to ``header`` (a header repeated inside a file, not only the first)."""
+    return lines.where(F.col(column) != header)

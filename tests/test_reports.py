@@ -29,6 +29,7 @@ CASES = [
     ("repeated_log_rows", qu.repeated_log_rows, qu.REPEATED_LOG_ROWS_SQL),
     ("late_arrivals_by_day", qu.late_arrivals_by_day, qu.LATE_ARRIVALS_BY_DAY_SQL),
     ("first_log_rows", qu.first_log_rows, qu.FIRST_LOG_ROWS_SQL),
+    ("item_attribute_conflicts", qu.item_attribute_conflicts, qu.ITEM_ATTRIBUTE_CONFLICTS_SQL),
 ]
 
 
