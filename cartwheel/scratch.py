@@ -14,19 +14,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up if the session has none."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    sc = _context(spark)
+    current = sc.getCheckpointDir() if sc is not None else None
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if not current:
+        if sc is not None and not current:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="cartwheel-")
-    sc.setCheckpointDir(local)
+    if sc is not None:
+        sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return local
 
