@@ -1,4 +1,4 @@
-"""Load the project's tables from a folder of Parquet files.
+"""Load the activity-log tables from a folder of Parquet files.
 
 Each table is one ``<name>.parquet`` path (file or folder) under a folder that
 the caller names.  The declared schema is applied on read, so nothing is
