@@ -83,6 +83,27 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.where(common * 100 >= (F.size("of_a") + F.size("of_b") - common) * percent).select("a", "b")
 
 
+def _pairs_by_rare_shingles(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair of different parts that can be linked, one of them marked ``outside``.
+
+    With shingles ordered from rare to common, two similar sets have their first
+    common shingle early in both: what follows it must be enough for the
+    similarity.  So only the rare shingles of a set are looked up.
+    """
+    held = store(apart.join(sets, "id").select("id", "n", "part", "outside", F.explode("members").alias("shingle")), "shingles")
+    spread = held.groupBy("shingle").agg(F.count("*").alias("texts"))
+    ordered = (held.join(spread, "shingle").groupBy("id", "n", "part", "outside")
+               .agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("all"))
+               .select("id", "n", "part", "outside", F.posexplode(F.slice("all", 1, (F.col("n") * (100 - percent) / 100).cast("int") + 1)).alias("at", "one"))
+               .where("one.texts > 1"))
+    early = store(ordered.select("id", "n", "part", "outside", "at", "one.shingle"), "early")
+    a, b = ([F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "part", "at")] for side in "ab")
+    after = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    return (early.where("outside").select("shingle", *a).join(early.select("shingle", *b), "shingle")
+            .where((F.col("part_a") != F.col("part_b")) & (after * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent))
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                     percent: int = 80) -> DataFrame:
     """Group documents linked, directly or in a chain, by similar shingle sets.
@@ -92,10 +113,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Equal sets first collapse to one representative.  In each bucket of
     documents that share a band, a centre is then compared with the others,
-    which joins most of a large group with few comparisons.  What is left is
-    the documents of a bucket that are in different groups so far: new centres
-    are tried while there are many, then all such pairs are compared, so no
-    candidate link is skipped.
+    which joins most of a large group with few comparisons; a second centre joins
+    most of the rest.  Then the documents of a bucket that are still in different
+    groups are compared if they share a rare shingle early enough for a link, so
+    no link is skipped.
 
     Texts that are null or have no words are linked with nothing.  A row with a
     null id keeps a null ``component_id`` and is kept.  Rows that repeat an id
@@ -113,45 +134,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .mapInPandas(_sets(shingle_words), f"id {id_type}, members array<long>")
                  .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("members"))).alias("members")), "sets")
 
-    def similar_size(a: str, b: str):
-        return (F.least(a, b) * 100 >= F.greatest(a, b) * percent)
-
-    links, groups, rest, turn = None, None, None, 0
-    while True:
+    links, groups = None, None
+    for turn in range(3):
         known = entries.withColumn("part", F.col("id")) if groups is None else (
             entries.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component"))
         parts = known.groupBy("bucket", "part").agg(F.count("*").alias("size"))
-        buckets = (parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("size").alias("size"), F.max_by("part", F.struct("size", "part")).alias("main"),
-                                               F.max("size").alias("largest")).where("parts > 1"))
-        left = buckets.agg(F.sum((F.col("size") - F.col("largest")) * F.col("size")).alias("pairs"), F.sum("size").alias("rows")).first()
-        if not left["rows"]:
-            break
+        buckets = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max_by("part", F.struct("size", "part")).alias("main")).where("parts > 1")
         open_rows = known.join(buckets.select("bucket", "main"), "bucket")
-        last = turn > 0 and (left["pairs"] <= 8 * left["rows"] or rest is not None and left["pairs"] > rest / 2)
-        if last:
-            a = open_rows.where("part <> main").select("bucket", "main", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"))
-            b = open_rows.select("bucket", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"))
-            pairs = a.join(b, "bucket").where((F.col("part_a") != F.col("part_b")) & similar_size("n_a", "n_b")
-                                              & ((F.col("part_b") == F.col("main")) | (F.col("a") < F.col("b"))))
+        if turn < 2:
+            # The first centres are the smallest ids, so that buckets share them; later ones differ by bucket.
+            order = F.col("id") if turn == 0 else F.xxhash64("id", "bucket")
+            centre = (open_rows.where("part = main" if turn else "true").groupBy("bucket")
+                      .agg(F.min_by(F.struct(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a")), order).alias("centre")))
+            pairs = (open_rows.join(centre.select("bucket", "centre.*"), "bucket").withColumnRenamed("id", "b")
+                     .where((F.col("part") != F.col("part_a")) & (F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * percent)))
         else:
-            centre = open_rows.groupBy("bucket").agg(F.min_by(F.struct(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a")),
-                                                              F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))).alias("centre"))
-            pairs = (open_rows.join(centre.select("bucket", "centre.*"), "bucket").where((F.col("part") != F.col("part_a")) & similar_size("n", "n_a"))
-                     .withColumnRenamed("id", "b"))
+            apart = open_rows.groupBy("id").agg(F.first("n").alias("n"), F.first("part").alias("part"), F.max(F.col("part") != F.col("main")).alias("outside"))
+            pairs = _pairs_by_rare_shingles(apart, sets, percent)
         found = store(_verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent), "links")
         links = found if links is None else links.union(found)
         groups = components(links)
-        if last:
-            break
-        rest, turn = left["pairs"] if turn else None, turn + 1
 
     classes = firsts.select("digest", F.col("id").alias("first_id"))
-    if groups is not None:
-        classes = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-            "digest", F.coalesce("component", "first_id").alias("component_id"))
-    else:
-        classes = classes.withColumnRenamed("first_id", "component_id")
-    # The same id may stand in several rows with different texts: they share the smallest group.
+    classes = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
+        "digest", F.coalesce("component", "first_id").alias("component_id"))
     out = sketches.select("id", "n_shingles", "digest").join(classes, "digest", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     return out.select(F.col("id").alias(id_col), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
