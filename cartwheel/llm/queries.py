@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import near_duplicates, repeated_passages, secret_spans, toxicity
+from cartwheel import scratch
+from cartwheel.llm import (contamination, language_model, near_duplicates, nearest, pieces, repeated_passages, secret_spans,
+                           surrogates, token_files, toxicity)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +21,12 @@ def _fold(column: str, parts: int) -> F.Column:
     return F.crc32(F.col(column).cast("string")) % parts
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file from ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The model fitted on the labelled documents outside the held-out third."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(_fold("doc_id", 3) != 1)
@@ -48,3 +58,37 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(_documents(spark, folder), shingle_words=2, percent=80)
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, for models that use that vocabulary."""
+    return pieces.encode_pieces(_documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is under a bigram model of the corpus; a seventh of the documents is held out."""
+    scored = language_model.score_texts(_documents(spark, folder), _fold("doc_id", 7) != 2)
+    return scored.select("doc_id", (_fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items in every document, so that evaluations stay fair."""
+    return contamination.benchmark_overlap(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as ORC token files and return where each document stands in them."""
+    path = scratch.fresh_dir(spark, "llm", "token-files")
+    token_files.write_tokens(token_files.encode_documents(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json")), path)
+    return token_files.token_index(token_files.read_tokens(spark, path))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced; set SURROGATE_KEY to keep surrogates secret and stable."""
+    return surrogates.replace_personal_data(_documents(spark, folder), os.environ.get("SURROGATE_KEY", "surrogates").encode())
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    found = nearest.nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+    return found.select("query_id", "rank", "vec_id", "score")

@@ -134,13 +134,9 @@ def _matches(rule: Rule, nth: int) -> Column:
     return F.filter(F.transform(judged, span), lambda s: s["judged"] >= rule.least)
 
 
-def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: Sequence[Rule] = BASE_RULES + MORE_RULES) -> DataFrame:
-    """The id and ``spans`` of every row: an array of (start, nth, end, kind, judged) in order of start, then of rule.
-
-    Texts that are null or empty have an empty array.  Rows with a null or
-    repeated id are searched like all others.
-    """
-    texts = docs.select(F.col(id_col), text_or_empty(text_col).alias("text")).withColumn("key", F.xxhash64(id_col, "text"))
+def _searched(docs: DataFrame, id_col: str, text_col: str, rules: Sequence[Rule]) -> DataFrame:
+    """Every input row as ``row``, with its ``text`` and the ``spans`` found in it."""
+    texts = docs.select(F.struct("*").alias("row"), text_or_empty(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("key"))
     trigrams = sorted({t for r in rules for sets in trigram_query(r.pattern) for s in sets for t in s})
     none = F.array().cast("array<struct<start:int,nth:int,end:int,kind:string,judged:int>>")
     kinds = F.coalesce("kinds", F.array().cast("array<string>"))
@@ -149,7 +145,31 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     for nth, rule in enumerate(rules):
         possible = F.array_contains(kinds, rule.kind) if trigram_query(rule.pattern) else F.lit(True)
         found.append(F.when(possible & F.col("text").rlike(rule.pattern), _matches(rule, nth)).otherwise(none))
-    return joined.select(id_col, F.array_sort(F.concat(*found)).alias("spans"))
+    return joined.select("row", "text", F.array_sort(F.concat(*found)).alias("spans"))
+
+
+def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: Sequence[Rule] = BASE_RULES + MORE_RULES) -> DataFrame:
+    """The id and ``spans`` of every row: an array of (start, nth, end, kind, judged) in order of start, then of rule.
+
+    Texts that are null or empty have an empty array.  Rows with a null or
+    repeated id are searched like all others.
+    """
+    return _searched(docs.select(id_col, text_col), id_col, text_col, rules).select(F.col("row")[id_col].alias(id_col), "spans")
+
+
+def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: Sequence[Rule] = BASE_RULES + MORE_RULES,
+                 mask: str = "[SECRET]") -> DataFrame:
+    """``docs`` with every secret in the text replaced by ``mask``; overlapping spans get one mask."""
+    def cut(done: Column, span: Column) -> Column:
+        between = F.substring(F.col("text"), done["end"] + 1, F.greatest(F.lit(0), span["start"] - done["end"]))
+        out = F.when(span["start"] >= done["end"], F.concat(done["out"], between, F.lit(mask))).otherwise(done["out"])
+        return F.struct(out.alias("out"), F.greatest(done["end"], span["end"]).alias("end"))
+
+    masked = F.aggregate("spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("end")), cut,
+                         lambda done: F.concat(done["out"], F.substring(F.col("text"), done["end"] + 1, F.length("text"))))
+    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("row")[text_col])
+    found = _searched(docs, id_col, text_col, rules).select("row", text.alias("masked"))
+    return found.select(*(F.col("masked").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def span_text(spans: Column) -> Column:
