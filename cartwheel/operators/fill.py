@@ -2,7 +2,7 @@
 
 A plain ``last(c, ignorenulls) OVER (ORDER BY key)`` has no partition and
 runs in a single task.  Instead the table is cut into contiguous ranges of the
-order key (a range shuffle), each range is filled on its own, and a small
+order key (a range shuffle) and stored, each range is filled on its own, and a small
 per-range summary (one row per range) carries the last non-null value of every
 earlier range into the next.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel import scratch
+
 
 def forward_fill(df: DataFrame, columns: list[str], order_by: str, buckets: int | None = None) -> DataFrame:
     """Replace each null in ``columns`` with the nearest earlier non-null value of that column.
@@ -22,7 +24,10 @@ def forward_fill(df: DataFrame, columns: list[str], order_by: str, buckets: int
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(order_by)).withColumn("_bucket", F.spark_partition_id())
+    # Stored with its range: a second run of the range shuffle could draw other boundaries.
+    path = scratch.fresh_dir(spark, "forward_fill")
+    df.repartitionByRange(n, F.col(order_by)).withColumn("_bucket", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     in_range = Window.partitionBy("_bucket").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     filled = ranged.withColumns({f"_in_{c}": F.last(c, ignorenulls=True).over(in_range) for c in columns})
     # one row per range: its last non-null value of each column

@@ -9,6 +9,9 @@ or profile rows they have.
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +25,16 @@ from cartwheel.sources import tables
 
 
 def sql_over_views(spark: SparkSession, query: str, **views: DataFrame) -> DataFrame:
-    """Register each DataFrame as a temporary view under its keyword and run ``query``."""
+    """Run ``query``, in which each keyword names its DataFrame; the session's own views stay as they are."""
+    own = {name: f"{name}_{uuid.uuid4().hex}" for name in views}
     for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+        query = re.sub(rf"\b{name}\b", own[name], query)
+        df.createOrReplaceTempView(own[name])
+    try:
+        return spark.sql(query)
+    finally:
+        for view in own.values():
+            spark.catalog.dropTempView(view)
 
 
 # The buyer share reports as Spark SQL over the views user_log and user_info.

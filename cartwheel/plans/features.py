@@ -2,7 +2,7 @@
 
 A pair's ten features are its user's known age band and gender plus the
 eight activity counts of the pair in the log.  The activity is the shared
-per-pair aggregate of the whole log (``operators.activity.pair_activity``);
+per-pair aggregate (``operators.activity.pair_activity``) of the wanted pairs' log rows;
 pairs without log rows get nulls.  The labelled table is then forward-filled
 in ``row_id`` order, across users, as the model input expects.
 """
@@ -30,7 +30,9 @@ FEATURE_TYPES = {"age_range": "int", "gender": "int", **{c: "bigint" for c in FE
 def pair_features(pairs: DataFrame, user_info: DataFrame, log: DataFrame, order_by: str | None = "row_id") -> DataFrame:
     """Pair columns plus the ten features; forward-filled by ``order_by`` unless it is None."""
     keep = [c for c in pairs.columns if c in PAIR_COLUMNS + ["label"]]
-    joined = attach_activity(attach_profiles(pairs.select(*keep), clean_profiles(user_info)), pair_activity(log))
+    wanted = pairs.select("user_id", F.col("merchant_id").alias("seller_id")).distinct()
+    activity = pair_activity(log.join(wanted, ["user_id", "seller_id"], "left_semi"))
+    joined = attach_activity(attach_profiles(pairs.select(*keep), clean_profiles(user_info)), activity)
     if order_by is not None:
         joined = forward_fill(joined, FEATURES, order_by)
     return joined.select(*keep, *[F.col(c).cast(t).alias(c) for c, t in FEATURE_TYPES.items()])

@@ -105,24 +105,38 @@ def repeat_buyer_forest_evaluation(spark: SparkSession, folder: str, seed: int =
     data = stored_model_input(spark, folder, out)
     train, test = train_test_split(data, seed=seed)
     model = fit_forest(train, num_trees, seed)
-    model.write().overwrite().save(f"{out}/model")
+    save_forest(spark, model, f"{out}/model", folder, seed, num_trees)
     m = metrics(predict(model, test))
     row = (train.count(), m["test_rows"], num_trees, m["accuracy"], m["auc"], m["majority_rate"])
     return spark.createDataFrame(
         [row], "train_rows long, test_rows long, num_trees int, accuracy double, auc double, majority_rate double")
 
 
+FORESTS_SCHEMA = "folder string, seed int, num_trees int, path string, saved_at timestamp"
+
+
+def save_forest(spark: SparkSession, model: PipelineModel, path: str, folder: str, seed: int, num_trees: int) -> None:
+    """Save a fitted forest and note where, so that scoring and importances use the same one."""
+    model.save(path)
+    (spark.createDataFrame([(folder, seed, num_trees, path)], "folder string, seed int, num_trees int, path string")
+     .withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(scratch.work_dir(spark, "forests")))
+
+
 def forest_for(spark: SparkSession, folder: str, seed: int = 42, num_trees: int = 200,
                model_dir: str | None = None) -> PipelineModel:
-    """The saved forest at ``model_dir`` if there is one, else a forest fitted like the evaluation's."""
+    """The forest at ``model_dir``, by default the one last saved for this folder; if there is none, it is fitted and saved."""
     if model_dir:
-        try:
-            return PipelineModel.load(model_dir)
-        except Exception:
-            pass
+        return PipelineModel.load(model_dir)
+    saved = (scratch.read_if_written(spark, scratch.work_dir(spark, "forests"), FORESTS_SCHEMA)
+             .where((F.col("folder") == folder) & (F.col("seed") == seed) & (F.col("num_trees") == num_trees))
+             .agg(F.max_by("path", "saved_at")).first()[0])
+    if saved:
+        return PipelineModel.load(saved)
     out = scratch.fresh_dir(spark, "models")
     train, _ = train_test_split(stored_model_input(spark, folder, out), seed=seed)
-    return fit_forest(train, num_trees, seed)
+    model = fit_forest(train, num_trees, seed)
+    save_forest(spark, model, f"{out}/model", folder, seed, num_trees)
+    return model
 
 
 def feature_importances(spark: SparkSession, model: PipelineModel, columns: list[str] = FEATURES) -> DataFrame:

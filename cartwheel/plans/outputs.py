@@ -9,8 +9,8 @@ from cartwheel.sources.sinks import write_table
 
 
 def report_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    """``out_dir`` if given, else a folder for report ``name`` under the shared folder."""
-    return out_dir.rstrip("/") if out_dir else scratch.work_dir(spark, "reports", name)
+    """``out_dir`` if given, else a new folder for report ``name`` under the shared folder."""
+    return out_dir.rstrip("/") if out_dir else scratch.fresh_dir(spark, "reports", name)
 
 
 def store(df: DataFrame, path: str) -> DataFrame:

@@ -33,16 +33,9 @@ COUNTERS = ["with_item", "with_action", "a0", "a1", "a2", "a3", "items", "cats",
 COMMITS_SCHEMA = "batch string, version long"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def committed(spark: SparkSession, store_dir: str) -> dict[str, int]:
     """Merged batches and the versions they produced."""
-    return {r["batch"]: r["version"] for r in _read(spark, f"{store_dir}/commits", COMMITS_SCHEMA).collect()}
+    return {r["batch"]: r["version"] for r in scratch.read_if_written(spark, f"{store_dir}/commits", COMMITS_SCHEMA).collect()}
 
 
 def _facts(rows: DataFrame) -> DataFrame:
@@ -61,7 +54,7 @@ def merge_batch(spark: SparkSession, store_dir: str, batches: list[str], rows: D
     """
     rows = rows.where(F.col("seller_id").isNotNull())
     new_version = 0 if version is None else version + 1
-    seen = _read(spark, f"{store_dir}/seen", "user_id long, seller_id long, kind string, value long, version long")
+    seen = scratch.read_if_written(spark, f"{store_dir}/seen", "user_id long, seller_id long, kind string, value long, version long")
     # facts of committed versions only: a merge interrupted before its commit never counts
     earlier = seen.where(F.col("version") <= F.lit(-1 if version is None else version)).drop("version")
     fresh = _facts(rows).join(earlier, [*PAIR, "kind", "value"], "left_anti")

@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _context(spark: SparkSession):
@@ -33,6 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if sc is None or not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="cartwheel-")
     if sc is not None:
         sc.setCheckpointDir(local)
@@ -40,6 +43,16 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was ever written there; other errors raise."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared folder, named by ``parts``."""
     return "/".join([shared_dir(spark), "cartwheel", *parts])

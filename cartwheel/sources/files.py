@@ -33,11 +33,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_key_list(spark: SparkSession, path: str, column: str = "user_id") -> DataFrame:
     """A headerless list of ids, one per line, as a set of distinct non-null ids.
 
-    Blank lines and lines that are not whole numbers are ignored; a missing
-    file raises.
+    Blank lines are ignored and ``3.0`` reads as 3; any other line that is not a
+    whole number raises, and so does a missing file.
     """
     lines = spark.read.text(path)
-    ids = F.expr("try_cast(trim(value) AS BIGINT)")
+    number = F.expr("try_cast(trim(value) AS DECIMAL(38, 10))")
+    ids = F.when(number == F.floor(number), number.cast("bigint")).when(
+        F.trim(F.regexp_replace("value", r"\s", "")) != "", F.raise_error(F.concat(F.lit("not an id: "), "value")).cast("bigint"))
     return lines.select(ids.alias(column)).where(F.col(column).isNotNull()).distinct()
 
 

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel import scratch
+
 
 def versioned_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function that stores each batch under its batch id."""
@@ -24,12 +26,9 @@ def versioned_writer(path: str, transform: Callable[[DataFrame], DataFrame] | No
 
 def latest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """The newest version of every key in a versioned table."""
-    try:
-        table = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    table = spark.read.parquet(path) if schema is None else scratch.read_if_written(spark, path, schema)
+    if "batch_id" not in table.columns:
+        return table
     values = [c for c in table.columns if c not in keys and c != "batch_id"]
     newest = table.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -37,7 +36,4 @@ def latest(spark: SparkSession, path: str, keys: list[str], schema: str | None =
 
 def appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows of an append-only versioned table (each batch written once)."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return scratch.read_if_written(spark, path, schema).drop("batch_id")

@@ -49,3 +49,12 @@ def test_fill_crosses_users_in_row_order(spark):
     df = spark.createDataFrame(rows, "row_id long, user_id long, f long")
     got = [r["f"] for r in forward_fill(df, ["f"], "row_id", buckets=2).orderBy("row_id").collect()]
     assert got == [None, 3, 3, 3, 6]
+
+
+@pytest.mark.parametrize("buckets", [3, 16])
+def test_large_fill_with_extra_columns_equals_a_plain_window(spark, tmp_path, buckets):
+    rows = spark.range(200_000).selectExpr("id AS row_id", "repeat(string(id), 3) AS note",
+                                           "CASE WHEN hash(id) % 3 = 0 THEN id END AS a", "CASE WHEN hash(id, 1) % 5000 = 0 THEN id END AS b")
+    forward_fill(rows, ["a", "b"], "row_id", buckets).write.parquet(str(tmp_path / "filled"))
+    want = rows.selectExpr("row_id", "note", *[f"last_value({c}) IGNORE NULLS OVER (ORDER BY row_id) AS {c}" for c in "ab"])
+    assert spark.read.parquet(str(tmp_path / "filled")).exceptAll(want).isEmpty()
