@@ -33,8 +33,12 @@ def test_csv_with_repeated_header_short_line_and_float_code(spark, tmp_path):
 
 def test_key_list_ignores_blanks_and_repeats(spark, tmp_path):
     path = str(tmp_path / "skip.txt")
-    write_text(path, "3\n\n5\n3\n junk\n")
-    assert sorted(r[0] for r in files.read_key_list(spark, path).collect()) == [3, 5]
+    write_text(path, "3\n\n5.0\n3.0\n 9007199254740993 \n  \n")
+    assert sorted(r[0] for r in files.read_key_list(spark, path).collect()) == [3, 5, 9007199254740993]
+    for line in ("junk", "2.5"):
+        write_text(str(tmp_path / f"{line}.txt"), f"3\n{line}\n")
+        with pytest.raises(Exception, match="not an id"):
+            files.read_key_list(spark, str(tmp_path / f"{line}.txt")).collect()
     with pytest.raises(Exception):
         files.read_key_list(spark, str(tmp_path / "missing.txt")).collect()
 
