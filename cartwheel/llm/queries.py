@@ -79,7 +79,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as ORC token files and return where each document stands in them."""
     path = scratch.fresh_dir(spark, "llm", "token-files")
-    token_files.write_tokens(token_files.encode_documents(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json")), path)
+    token_files.write_tokens(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), path)
     return token_files.token_index(token_files.read_tokens(spark, path))
 
 

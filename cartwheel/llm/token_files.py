@@ -25,7 +25,7 @@ AT_ONCE = 64
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: bytes, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and ``tokens`` (with ``end_id`` after the last) of every row; null texts count as empty."""
+    """The id and ``tokens`` (with ``end_id`` after the last) of every row, in the order of the rows; null texts count as empty."""
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     packed = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -44,13 +44,14 @@ def encode_documents(docs: DataFrame, tokenizer_json: bytes, end_id: int = 0, id
     return texts.mapInPandas(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, tokens array<int>")
 
 
-def write_tokens(encoded: DataFrame, path: str) -> None:
-    """Write ``doc_id`` and ``tokens`` as ORC files in ascending order of id.
+def write_tokens(docs: DataFrame, tokenizer_json: bytes, path: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Encode all rows and write ``doc_id`` and ``tokens`` as ORC files in ascending order of id.
 
     ``part`` numbers the files in that order.  Rows with a null id come first.
     """
-    # Stored first: the ranges are drawn from the rows and must not tokenize them again.
-    (store(encoded, "tokens").repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
+    # The texts are put in order, not their tokens: these are larger, and drawing the ranges would encode the texts twice.
+    ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col)
+    (encode_documents(ordered, tokenizer_json, end_id, id_col, text_col).withColumn("part", F.spark_partition_id())
      .write.option("orc.stripe.size", STRIPE_BYTES).option("orc.row.index.stride", ROWS_IN_INDEX)
      .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", 0.01).option("compression", "zstd").orc(path))
 
