@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import math
 import sys
+from datetime import date
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.schemas import AGE_BANDS, GENDERS, SEASON_YEAR
+from cartwheel.schemas import AGE_BANDS, GENDERS, SEASON_START, SEASON_YEAR
 from pyspark import cloudpickle
 
 # Python workers need not have this package installed: its functions travel with the task.
@@ -68,6 +69,12 @@ def day_date(ts: str | Column = "time_stamp", year: int = SEASON_YEAR) -> Column
     return F.when(ts.between(101, 1231), F.try_to_date(text, "yyyyMMdd"))
 
 
+def week_start(day: str = "time_stamp", first: int = SEASON_START, year: int = SEASON_YEAR):
+    """Start date of the fixed seven-day window holding a day code."""
+    origin = F.lit(date(year, first // 100, first % 100))
+    return F.date_add(origin, (F.floor(F.datediff(day_date(day, year), origin) / 7) * 7).cast("int"))
+
+
 def utc_date(ts: str | Column = "received_at") -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     ts = col_of(ts)

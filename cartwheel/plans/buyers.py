@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.codes import week_start
 from cartwheel.operators.aggregates import share_of_total
 from cartwheel.operators.filters import on_day, purchases
 from cartwheel.operators.profiles import clean_profiles, skip_set, users_with
@@ -164,3 +165,23 @@ def load_skip_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LOAD_SKIP_LIST_SQL = "SELECT DISTINCT user_id FROM skip_users WHERE user_id IS NOT NULL"
+
+
+def weekly_active_users_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users with any log row per seven-day week of the season and known age band."""
+    weeks = tables.user_log(spark, folder).select("user_id", week_start().alias("week_start")).where("week_start IS NOT NULL").distinct()
+    known = users_with(clean_profiles(tables.user_info(spark, folder)), "age_range")
+    return weeks.join(known, "user_id").groupBy("week_start", "age_range").agg(F.count("*").alias("active_users"))
+
+
+WEEKLY_ACTIVE_USERS_BY_AGE_SQL = """
+WITH known AS (
+  SELECT user_id, min(age_range) AS age_range FROM user_info WHERE age_range BETWEEN 1 AND 8
+  GROUP BY user_id HAVING min(age_range) = max(age_range)),
+days AS (
+  SELECT user_id, make_date(2026, CAST(time_stamp // 100 AS INTEGER), CAST(time_stamp % 100 AS INTEGER)) - DATE '2026-05-11' AS day
+  FROM user_log WHERE time_stamp IS NOT NULL)
+SELECT DATE '2026-05-11' + CAST(floor(day / 7) * 7 AS INTEGER) AS week_start, CAST(age_range AS INTEGER) AS age_range,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS active_users
+FROM days JOIN known USING (user_id) GROUP BY ALL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +18,16 @@ LOG_COLUMNS = [f.name for f in USER_LOG.fields]
 def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row per log column: rows where it is null and its number of distinct non-null values.
 
-    One aggregation over the log computes every figure; the exact distinct
-    counts share one ``Expand`` with partial de-duplication before the shuffle.
+    Each column is read and counted by value on its own, so no row is copied for the other columns' counts.
     """
     log = tables.user_log(spark, folder)
-    aggs = []
-    for c in LOG_COLUMNS:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"), F.count_distinct(c).alias(f"{c}__distinct")]
-    wide = log.agg(*aggs)
-    stacked = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"{c}__nulls").alias("null_rows"),
-                 F.col(f"{c}__distinct").alias("distinct_values")) for c in LOG_COLUMNS])).alias("r"))
-    return stacked.select("r.column", "r.null_rows", "r.distinct_values")
+
+    def figures(column: str) -> DataFrame:
+        values = log.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
+        return values.agg(F.lit(column).alias("column"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_rows"),
+                          F.count("value").alias("distinct_values"))
+
+    return reduce(DataFrame.union, map(figures, LOG_COLUMNS))
 
 
 LOG_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(

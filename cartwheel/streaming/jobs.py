@@ -14,18 +14,16 @@ entry per buyer.  All state is partitioned by key across the cluster.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwheel.functions.codes import day_date
+from cartwheel.functions.codes import day_date, week_start
 from cartwheel.operators.profiles import clean_profiles, users_with
 from cartwheel.operators.topk import top_k
 from cartwheel.plans.activity import active_day_runs
 from cartwheel.plans.ingest import ACCEPTED_COLUMNS, REJECT_COLUMNS
-from cartwheel.schemas import LOG_LINES, SALE_DAY, SEASON_START, SEASON_YEAR, USER_LOG
+from cartwheel.schemas import LOG_LINES, SALE_DAY, USER_LOG
 from cartwheel.sources.log_lines import accepted_rows, parse_log_lines, rejected_lines
 from cartwheel.streaming.state_table import appended, latest, versioned_writer
 
@@ -160,12 +158,6 @@ def _mmdd(c: str):
 
 # -- weekly merchant engagements --------------------------------------------
 
-def week_start(day: str = "time_stamp", first: int = SEASON_START, year: int = SEASON_YEAR):
-    """Start date of the fixed seven-day window holding a day code."""
-    origin = F.lit(date(year, first // 100, first % 100))
-    return F.date_add(origin, (F.floor(F.datediff(day_date(day, year), origin) / 7) * 7).cast("int"))
-
-
 def start_weekly_engagements(spark, landing, checkpoint, out, trigger=DRAIN) -> StreamingQuery:
     rows = log_stream(spark, landing).where(
         F.col("action_type").isin(1, 2, 3) & F.col("seller_id").isNotNull() & F.col("time_stamp").isNotNull())

@@ -15,6 +15,7 @@ CASES = [
     ("buyer_share_by_age_sale_day", by.buyer_share_by_age_sale_day, by.BUYER_SHARE_BY_AGE_SALE_DAY_SQL),
     ("profile_coverage", by.profile_coverage, by.PROFILE_COVERAGE_SQL),
     ("merchant_buyer_age_mix", by.merchant_buyer_age_mix, by.MERCHANT_BUYER_AGE_MIX_SQL),
+    ("weekly_active_users_by_age", by.weekly_active_users_by_age, by.WEEKLY_ACTIVE_USERS_BY_AGE_SQL),
     ("load_user_profiles", by.load_user_profiles, by.LOAD_USER_PROFILES_SQL),
     ("load_skip_list", by.load_skip_list, by.LOAD_SKIP_LIST_SQL),
     ("user_merchant_activity", ac.user_merchant_activity, ac.PAIR_ACTIVITY_SQL),
