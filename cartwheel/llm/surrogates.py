@@ -94,7 +94,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
             break
         attempt += 1
 
-    per_text = held.join(done, ["kind", "value"]).groupBy("version").agg(F.map_from_entries(F.collect_set(F.struct(F.concat_ws(":", "kind", "value"), "other"))).alias("others"))
+    # Stored, so that the join below can split a text that very many rows share.
+    per_text = store(held.join(done, ["kind", "value"]).groupBy("version").agg(F.map_from_entries(F.collect_set(F.struct(F.concat_ws(":", "kind", "value"), "other"))).alias("others")), "replacements")
 
     def replaced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
