@@ -99,10 +99,10 @@ def top_items_from_raw_lines(spark: SparkSession, folder: str, day: int = SALE_D
     """The sale-day top-k items straight from raw CSV lines.
 
     Every header line is dropped, not only the first; lines that fail the
-    parse rule are skipped.  Writes ``(item_id,count)`` lines in rank order.
+    parse rule are skipped, but a line without a user counts.  Writes ``(item_id,count)`` lines in rank order.
     """
     out = report_dir(spark, "top_items_from_raw_lines", out_dir)
-    rows = accepted_rows(parse_log_lines(tables.log_lines(spark, folder)))
+    rows = accepted_rows(parse_log_lines(tables.log_lines(spark, folder), required=()))
     rows = rows.where((F.col("time_stamp") == day) & F.col("action_type").isin(1, 2, 3) & F.col("item_id").isNotNull())
     result = store(top_k(count_by(rows, "item_id"), "item_id", k=k), f"{out}/table")
     write_ranked_file(result, f"{out}/lines", "item_id", "count", "rank")
@@ -146,6 +146,9 @@ parsed AS (SELECT source_file, line_no, line,
         user_id, item_id, cat_id, seller_id, brand_id, time_stamp, action_type
       FROM v)"""
 
+# The same rule for counts that need no user.
+PARSED_LINES_ANY_USER_CTE = PARSED_LINES_CTE.replace("f1 IS NULL\n               OR ", "")
+
 INGEST_LOG_LINES_SQL = f"""
 WITH {PARSED_LINES_CTE.strip()}
 SELECT source_file, line_no, user_id, item_id, cat_id, seller_id, brand_id, time_stamp, action_type
@@ -167,7 +170,7 @@ FROM parsed GROUP BY source_file
 """
 
 TOP_ITEMS_FROM_RAW_LINES_SQL = f"""
-WITH {PARSED_LINES_CTE.strip()}
+WITH {PARSED_LINES_ANY_USER_CTE.strip()}
 SELECT CAST(row_number() OVER (ORDER BY count DESC, item_id) AS INTEGER) AS rank, item_id, count
 FROM (SELECT item_id, count(*) AS count FROM parsed
       WHERE reason IS NULL AND time_stamp = 1111 AND action_type IN (1, 2, 3) AND item_id IS NOT NULL

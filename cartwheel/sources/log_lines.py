@@ -6,14 +6,13 @@ The rule for one line:
 * a line that is empty after trimming spaces is ``blank``; a line equal, after
   trimming, to the header text is ``header`` (wherever it stands in a file);
 * the line must split on commas into exactly seven fields (``field_count``);
-* each field is trimmed of spaces and an empty field is null; ``user_id``
-  must be present; ids are decimal integers within 64 bits; ``time_stamp`` is
+* each field is trimmed of spaces and an empty field is null; fields named as
+  required, by default ``user_id``, must be present; ids are decimal integers within 64 bits; ``time_stamp`` is
   an integer (``0511`` is 511); ``action_type`` is a number with a whole
   value (``2.0`` is 2); anything else is ``bad_value``.
 
-Parsing is a projection of native expressions, so it runs inside whole-stage
-code generation and its result depends only on the line, never on how files
-are split among tasks.
+Parsing uses native expressions only, and its result depends only on the line,
+never on how files are split among tasks.
 """
 
 from __future__ import annotations
@@ -42,7 +41,7 @@ def _whole_number(v: Column) -> Column:
     return F.when(ok, d.cast("int"))
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
+def parse_log_lines(lines: DataFrame, required: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """``lines`` (source_file, line_no, line) plus ``reason`` and the seven typed fields.
 
     ``reason`` is null for an accepted line; typed fields are null for a
@@ -50,13 +49,15 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     """
     text = strip_one_cr(F.col("line"))
     parts = extract_fields(text)
-    staged = lines.withColumns({"_text": text, "_parts": parts})
+    staged = lines.select("source_file", "line_no", "line", text.alias("_text"), parts.alias("_parts"))
     raw = {name: F.trim(F.get(F.col("_parts"), i)) for i, name in enumerate(LOG_FIELDS)}
     fields = {name: F.when(v != "", v) for name, v in raw.items()}
     typed = {name: _integer(fields[name], "bigint") for name in ID_FIELDS}
     typed["time_stamp"] = _integer(fields["time_stamp"], "int")
     typed["action_type"] = _whole_number(fields["action_type"])
-    values_ok = fields["user_id"].isNotNull()
+    values_ok = F.lit(True)
+    for name in required:
+        values_ok = values_ok & fields[name].isNotNull()
     for name, _ in TYPED_FIELDS:
         values_ok = values_ok & (fields[name].isNull() | typed[name].isNotNull())
     trimmed = F.trim(F.col("_text"))
@@ -64,11 +65,12 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
               .when(trimmed == LOG_HEADER, F.lit("header"))
               .when(F.size("_parts") != len(LOG_FIELDS), F.lit("field_count"))
               .when(~values_ok, F.lit("bad_value")))
-    with_reason = staged.withColumn("reason", reason)
+    # Filters on the outcome stay above ``inline``; moved below it, they would parse each line again.
+    outcome = F.struct(reason.alias("reason"), *[typed[name].cast(t).alias(name) for name, t in TYPED_FIELDS])
+    parsed = staged.select("source_file", "line_no", "line", F.inline(F.array(outcome)))
     accepted = F.col("reason").isNull()
-    return with_reason.select(
-        "source_file", "line_no", "line", "reason",
-        *[F.when(accepted, typed[name]).cast(t).alias(name) for name, t in TYPED_FIELDS])
+    return parsed.select("source_file", "line_no", "line", "reason",
+                         *[F.when(accepted, F.col(name)).alias(name) for name, _ in TYPED_FIELDS])
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

@@ -54,6 +54,17 @@ def test_hand_built_lines(spark):
     assert (got[3]["user_id"], got[3]["item_id"], got[3]["brand_id"], got[3]["action_type"]) == (1, 10, None, 3)
 
 
+def test_each_line_is_split_once_and_lines_without_a_user_can_count(spark):
+    # made-up lines, one of them without a user
+    df = spark.createDataFrame([("f", 1, ",10,5,100,7,1111,2"), ("f", 2, "1,10,5,100,7,1111,2")],
+                               "source_file string, line_no long, line string")
+    assert [r["line_no"] for r in ing.accepted_rows(parse_log_lines(df)).collect()] == [2]
+    assert ing.accepted_rows(parse_log_lines(df, required=())).count() == 2
+    stored = ing.rejected_lines(parse_log_lines(spark.read.parquet(f"{sf_dir('odd')}/log_lines.parquet")))
+    plan = stored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_ingest_covers_every_line_once(spark, tmp_out):
     path = sf_dir("odd")
     accepted = ing.ingest_log_lines(spark, path, out_dir=tmp_out)
