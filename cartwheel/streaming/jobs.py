@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cartwheel.functions.codes import day_date, week_start
 from cartwheel.operators.profiles import clean_profiles, users_with
@@ -28,16 +29,21 @@ from cartwheel.sources.log_lines import accepted_rows, parse_log_lines, rejected
 from cartwheel.streaming.state_table import appended, latest, versioned_writer
 
 
-def log_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Arriving ``user_log`` rows, oldest files first."""
-    return (spark.readStream.schema(USER_LOG).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing))
+def _file_stream(spark: SparkSession, schema: StructType, landing: str, files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
 
 
-def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving ``user_log`` rows, oldest files first; a batch takes all waiting files unless limited."""
+    return _file_stream(spark, USER_LOG, landing, files_per_trigger)
+
+
+def line_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Arriving raw log lines (``source_file, line_no, line``), oldest files first."""
-    return (spark.readStream.schema(LOG_LINES).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing))
+    return _file_stream(spark, LOG_LINES, landing, files_per_trigger)
 
 
 def _launch(df: DataFrame, writer, checkpoint: str, mode: str, trigger: dict) -> StreamingQuery:
@@ -57,8 +63,8 @@ DRAIN = {"availableNow": True}
 
 # -- running sale-day top items ---------------------------------------------
 
-def start_top_items(spark, landing, checkpoint, out, day=SALE_DAY, trigger=DRAIN) -> StreamingQuery:
-    rows = log_stream(spark, landing)
+def start_top_items(spark, landing, checkpoint, out, day=SALE_DAY, trigger=DRAIN, files_per_trigger=None) -> StreamingQuery:
+    rows = log_stream(spark, landing, files_per_trigger)
     counts = (rows.where((F.col("time_stamp") == day) & F.col("action_type").isin(1, 2, 3)
                          & F.col("item_id").isNotNull())
               .groupBy("item_id").agg(F.count(F.lit(1)).alias("count")))
@@ -73,7 +79,7 @@ def top_items_state(spark, out, k=100) -> DataFrame:
 
 # -- daily action counts with a late cut-off --------------------------------
 
-def start_daily_counts(spark, landing, checkpoint, out, grace_days=2, trigger=DRAIN) -> StreamingQuery:
+def start_daily_counts(spark, landing, checkpoint, out, grace_days=2, trigger=DRAIN, files_per_trigger=None) -> StreamingQuery:
     """Per day and code, rows on time and rows dropped as late.
 
     A row is late when it arrives on or after midnight (UTC) at the start of
@@ -82,7 +88,7 @@ def start_daily_counts(spark, landing, checkpoint, out, grace_days=2, trigger=DR
     ``late_rows``; no row is discarded by a watermark, so the report stays
     complete.  State is one row per day and code.
     """
-    rows = log_stream(spark, landing).where(F.col("time_stamp").isNotNull() & F.col("action_type").isNotNull())
+    rows = log_stream(spark, landing, files_per_trigger).where(F.col("time_stamp").isNotNull() & F.col("action_type").isNotNull())
     deadline = F.timestamp_seconds(F.unix_date(F.date_add(day_date("time_stamp"), grace_days + 1)) * 86400)
     flagged = rows.withColumn("deadline", deadline).withColumn(
         "late", F.col("deadline").isNull() | (F.col("received_at") >= F.col("deadline")))
@@ -98,10 +104,10 @@ def daily_counts_state(spark, out) -> DataFrame:
 
 # -- buyer share by gender -------------------------------------------------
 
-def start_buyer_share(spark, landing, checkpoint, out, user_info: DataFrame, trigger=DRAIN) -> StreamingQuery:
+def start_buyer_share(spark, landing, checkpoint, out, user_info: DataFrame, trigger=DRAIN, files_per_trigger=None) -> StreamingQuery:
     """Distinct buyers per known gender; the set of seen buyers lives in the checkpoint."""
     known = users_with(clean_profiles(user_info), "gender")
-    buyers = (log_stream(spark, landing).where(F.col("action_type") == 2).select("user_id")
+    buyers = (log_stream(spark, landing, files_per_trigger).where(F.col("action_type") == 2).select("user_id")
               .dropDuplicates(["user_id"]))
     counts = buyers.join(known, "user_id").groupBy("gender").agg(F.count(F.lit(1)).alias("num"))
     return _launch(counts, versioned_writer(f"{out}/counts"), checkpoint, "update", trigger)
@@ -115,9 +121,9 @@ def buyer_share_state(spark, out) -> DataFrame:
 # -- sale-day purchase share by gender -------------------------------------
 
 def start_purchase_share(spark, landing, checkpoint, out, user_info: DataFrame, day=SALE_DAY,
-                         trigger=DRAIN) -> StreamingQuery:
+                         trigger=DRAIN, files_per_trigger=None) -> StreamingQuery:
     known = users_with(clean_profiles(user_info), "gender")
-    rows = log_stream(spark, landing).where((F.col("time_stamp") == day) & (F.col("action_type") == 2))
+    rows = log_stream(spark, landing, files_per_trigger).where((F.col("time_stamp") == day) & (F.col("action_type") == 2))
     counts = rows.select("user_id").join(known, "user_id").groupBy("gender").agg(F.count(F.lit(1)).alias("count"))
     return _launch(counts, versioned_writer(f"{out}/counts"), checkpoint, "update", trigger)
 
@@ -134,9 +140,9 @@ def _whole():
 
 # -- sessions of consecutive active days -----------------------------------
 
-def start_day_sessions(spark, landing, checkpoint, out, trigger=DRAIN) -> StreamingQuery:
+def start_day_sessions(spark, landing, checkpoint, out, trigger=DRAIN, files_per_trigger=None) -> StreamingQuery:
     """Running row counts per user and active day; sessions are read from them."""
-    rows = log_stream(spark, landing).withColumn("day", day_date("time_stamp")).where(F.col("day").isNotNull())
+    rows = log_stream(spark, landing, files_per_trigger).withColumn("day", day_date("time_stamp")).where(F.col("day").isNotNull())
     counts = rows.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("rows"))
     return _launch(counts, versioned_writer(f"{out}/days"), checkpoint, "update", trigger)
 
@@ -158,8 +164,8 @@ def _mmdd(c: str):
 
 # -- weekly merchant engagements --------------------------------------------
 
-def start_weekly_engagements(spark, landing, checkpoint, out, trigger=DRAIN) -> StreamingQuery:
-    rows = log_stream(spark, landing).where(
+def start_weekly_engagements(spark, landing, checkpoint, out, trigger=DRAIN, files_per_trigger=None) -> StreamingQuery:
+    rows = log_stream(spark, landing, files_per_trigger).where(
         F.col("action_type").isin(1, 2, 3) & F.col("seller_id").isNotNull() & F.col("time_stamp").isNotNull())
     counts = (rows.withColumn("window_start", week_start()).where(F.col("window_start").isNotNull())
               .groupBy("seller_id", "window_start").agg(F.count(F.lit(1)).alias("engagements")))
@@ -173,14 +179,14 @@ def weekly_engagements_state(spark, out) -> DataFrame:
 
 # -- continuous ingest of raw lines -----------------------------------------
 
-def start_line_ingest(spark, landing, checkpoint, out, trigger=DRAIN) -> StreamingQuery:
+def start_line_ingest(spark, landing, checkpoint, out, trigger=DRAIN, files_per_trigger=None) -> StreamingQuery:
     """Parse arriving lines; append accepted rows to a table and rejects to a quarantine."""
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_log_lines(batch).persist()
         accepted_rows(parsed).write.mode("overwrite").parquet(f"{out}/accepted/batch_id={batch_id}")
         rejected_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
         parsed.unpersist()
-    return (line_stream(spark, landing).writeStream.foreachBatch(write)
+    return (line_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
