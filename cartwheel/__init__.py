@@ -12,7 +12,7 @@ Layout:
                   raw log-line parsing.
 * ``functions`` - column expressions (code cleaning, dates, text rendering).
 * ``operators`` - reusable DataFrame -> DataFrame steps (filters, profile
-                  cleaning, top-k, shares, pair activity, forward fill, sketches).
+                  cleaning, top-k, shares, pair activity, forward fill).
 * ``plans``     - one job per report: ``job(spark, folder, ...) -> DataFrame``.
 * ``streaming`` - Structured Streaming jobs over arriving log files.
 """

@@ -10,9 +10,11 @@ most k rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel import scratch
+
 
 def top_k(counts: DataFrame, key: str, value: str = "count", k: int = 100) -> DataFrame:
     """``rank, key, value``: the k highest values, rank from 1."""
@@ -31,6 +33,23 @@ def top_k_per_group(counts: DataFrame, group: str | list[str], key: str,
     return ranked.where(F.col("rank") <= k).select(*groups, F.col("rank").cast("int").alias("rank"), key, value)
 
 
+def number_rows(df: DataFrame, *order: str | Column, name: str = "position") -> DataFrame:
+    """``df`` with ``name``, numbered from 1 without gaps in a total order.
+
+    The sorted ranges are stored, numbered on their own and moved on by the sizes
+    of the earlier ones, so no task sees all rows.
+    """
+    path = scratch.fresh_dir(df.sparkSession, "numbered")
+    df.orderBy(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # one row for each range
+    moved = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    inside = ranged.withColumn("_nth", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    return inside.join(F.broadcast(moved), "_range").select((F.col("_before") + F.col("_nth")).alias(name), *df.columns)
+
+
 def first_rows(df: DataFrame, n: int, order_by: list) -> DataFrame:
     """The first n rows in a stated order, numbered ``pos`` from 1."""
     top = df.orderBy(*order_by).limit(n)

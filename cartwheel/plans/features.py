@@ -11,16 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cartwheel.functions.codes import cast_codes
 from cartwheel.operators.activity import attach_activity, pair_activity
 from cartwheel.operators.fill import forward_fill
 from cartwheel.operators.profiles import attach_profiles, clean_profiles
 from cartwheel.plans.outputs import report_dir, store
 from cartwheel.plans.sale_day import PROFILES_CTE
 from cartwheel.plans.activity import PAIR_ACTIVITY_SQL
-from cartwheel.schemas import FEATURES
+from cartwheel.schemas import FEATURES, TRAIN_PAIRS, USER_INFO, USER_LOG
 from cartwheel.sources import tables
-from cartwheel.sources.files import read_csv_inferred
+from cartwheel.sources.files import read_csv, read_csv_inferred, read_csv_numbered
 from cartwheel.sources.sinks import write_csv
 
 PAIR_COLUMNS = ["row_id", "user_id", "merchant_id"]
@@ -85,6 +87,29 @@ def pair_feature_csv_roundtrip(spark: SparkSession, folder: str, out_dir: str |
     return read_feature_csv(spark, f"{out}/csv")
 
 
+def pair_features_from_exports(spark: SparkSession, pairs_csv: str, profiles_csv: str, log_csv: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """The feature table from CSV exports, where a pair's line in the file is its place in the order.
+
+    The exports have headers; the pairs lack ``row_id``, and codes may be written
+    as ``3.0``.  ``position`` numbers the pairs.  Also writes the table as CSV.
+    """
+    out = report_dir(spark, "pair_features_from_exports", out_dir)
+
+    def declared(schema: T.StructType, leave_out: str | None, codes: list[str]) -> T.StructType:
+        return T.StructType([T.StructField(f.name, T.StringType() if f.name in codes else f.dataType)
+                             for f in schema if f.name != leave_out])
+
+    pair_codes, profile_codes, log_codes = ["label"], ["age_range", "gender"], ["time_stamp", "action_type"]
+    pairs = cast_codes(read_csv_numbered(spark, pairs_csv, declared(TRAIN_PAIRS, "row_id", pair_codes)), pair_codes)
+    profiles = cast_codes(read_csv(spark, profiles_csv, declared(USER_INFO, None, profile_codes)), profile_codes)
+    log = cast_codes(read_csv(spark, log_csv, declared(USER_LOG, "received_at", log_codes)), log_codes)
+    filled = pair_features(pairs.withColumnRenamed("position", "row_id"), profiles, log)
+    result = store(filled.withColumnRenamed("row_id", "position"), f"{out}/table")
+    write_csv(result.orderBy("position"), f"{out}/csv")
+    return result
+
+
 def _features_sql(pairs: str, label: str, fill: bool) -> str:
     def feature(c: str) -> str:
         if not fill:

@@ -18,10 +18,11 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel import scratch
+from cartwheel.operators.topk import number_rows
 from cartwheel.plans.features import labelled_features, pair_features
 from cartwheel.plans.outputs import report_dir, store
 from cartwheel.schemas import FEATURES
@@ -168,6 +169,50 @@ def score_test_pairs(spark: SparkSession, folder: str, seed: int = 42, num_trees
     return result
 
 
+def returning_customers(scores: DataFrame) -> DataFrame:
+    """Merchants ranked by the returning customers that scored pairs let expect.
+
+    A pair that was scored more than once counts once, with its mean probability.
+    """
+    customers = scores.groupBy("merchant_id", "user_id").agg(F.avg("probability").alias("p"))
+    merchants = customers.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("customers"), F.avg("p").alias("mean_probability"),
+        F.stddev_pop("p").alias("stddev_probability"), F.sum("p").alias("expected_returning"))
+    ranked = number_rows(merchants, F.desc("expected_returning"), F.asc("merchant_id"), name="rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def repeat_probability_by_merchant(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Mean and spread of the repeat probability of each merchant's unlabelled pairs."""
+    return returning_customers(score_test_pairs(spark, folder, model_dir=model_dir))
+
+
+def targeting_gain(scored: DataFrame, groups: int = 10) -> DataFrame:
+    """What share of the repeat buyers is reached by addressing only the best-scored pairs.
+
+    ``scored`` has ``row_id``, ``label`` and ``p1``.  Its rows, best first, are cut
+    into ``groups`` whose sizes differ by one at most, larger ones first.
+    """
+    ranked = number_rows(scored.select("row_id", "label", "p1"), F.desc("p1"), F.asc("row_id"))
+    size, larger = divmod(ranked.count(), groups)
+    nth = F.col("position") - 1
+    head = larger * (size + 1)
+    tenth = F.when(nth < head, F.floor(nth / (size + 1))).otherwise(larger + F.floor((nth - head) / max(size, 1))) + 1
+    cut = ranked.groupBy(tenth.cast("int").alias("tenth")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("label") == 1).alias("repeat_buyers"), F.avg("p1").alias("mean_probability"))
+    # one row for each group
+    so_far, whole = Window.orderBy("tenth"), Window.partitionBy()
+    return cut.select("*", (F.col("repeat_buyers") / F.col("pairs")).alias("repeat_rate"),
+                      (F.sum("repeat_buyers").over(so_far) / F.nullif(F.sum("repeat_buyers").over(whole), F.lit(0))).alias("reached"))
+
+
+def repeat_buyer_targeting_gain(spark: SparkSession, folder: str, seed: int = 42, model_dir: str | None = None) -> DataFrame:
+    """The gain of the evaluated forest on its test rows, by tenths of falling probability."""
+    model = forest_for(spark, folder, seed, model_dir=model_dir)
+    _, test = train_test_split(model_input(labelled_features(spark, folder)), seed=seed)
+    return targeting_gain(predict(model, test))
+
+
 def holdout_split(spark: SparkSession, folder: str, seed: int = 42, train: float = 0.7) -> DataFrame:
     """Each feature row's side, ``train`` or ``test``, from a hash of ``(seed, row_id)``."""
     rows = labelled_features(spark, folder).select("row_id")

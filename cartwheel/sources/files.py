@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.operators.topk import number_rows
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV with a header line; every column a string unless a schema is given."""
@@ -20,6 +22,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+def read_csv_numbered(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """``read_csv`` with ``position``, the number of each data line from 1; files follow each other in name order."""
+    rows = read_csv(spark, path, schema)
+    placed = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+                         F.monotonically_increasing_id().alias("_line"))
+    return number_rows(placed, "_file", "_block", "_line").select("position", *rows.columns)
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header and types inferred from the values (one extra scan)."""
     return spark.read.csv(path, header=True, inferSchema=True)

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators.sketches import heavy_hitters
 from cartwheel.plans import approx as ap
 from cartwheel.plans import activity as ac
 from cartwheel.plans import buyers as by
@@ -48,12 +47,12 @@ def test_heavy_hitters_error_bound_on_skewed_keys(spark):
     keys = np.concatenate([np.full(30000, 7), rng.zipf(1.3, 60000) % 5000]).astype("int64")
     rng.shuffle(keys)
     df = spark.createDataFrame([(int(k),) for k in keys], "item_id long").repartition(6)
-    est = {r["item_id"]: r["count"] for r in heavy_hitters(df, "item_id", capacity=50).collect()}
+    est = {r["item_id"]: r["count"] for r in ap.frequent_keys(df, "item_id", k=50, tracked=100).collect()}
     values, counts = np.unique(keys, return_counts=True)
     exact = dict(zip(values.tolist(), counts.tolist()))
-    bound = len(keys) / 51
+    bound = len(keys) * 3.5 / 100
     for k, c in est.items():
-        assert exact[k] - bound <= c <= exact[k]
+        assert abs(c - exact[k]) <= bound
     for k, c in exact.items():
         if c > bound:
             assert k in est
