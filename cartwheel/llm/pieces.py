@@ -10,6 +10,7 @@ the scores are an order of merging instead, and ``merged_pieces`` follows it.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,8 +42,23 @@ class Vocabulary:
         keys = hashes([self.pieces[i] for i in usable])
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], usable[order].astype(np.int32)
+        # Whether any key starts with these 20 bits; most substrings are ruled out here.
+        self.begun = np.zeros(1 << 20, bool)
+        self.begun[self.keys >> np.uint64(44)] = True
         self.lengths = np.array([len(p) for p in self.pieces])
         self.longest = int(self.lengths[usable].max())
+        self.raw = [p.encode() for p in self.pieces]
+        self.raw[self.bytes_from : self.bytes_from + 256] = [bytes([b]) for b in range(256)]
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The ids of the pieces with these rolling hashes, or -1."""
+        keys = mix(values)
+        ids = np.full(keys.shape, -1, np.int32)
+        likely = np.nonzero(self.begun[keys >> np.uint64(44)])
+        keys = keys[likely]
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        ids[likely] = np.where(self.keys[at] == keys, self.ids[at], -1)
+        return ids
 
 
 def read_vocabulary(model: bytes) -> Vocabulary:
@@ -65,6 +81,11 @@ def hashes(texts: list[str]) -> np.ndarray:
     return mix(out)
 
 
+def code_points(words: list[str]) -> np.ndarray:
+    """The code points of equally long words, one row for each word."""
+    return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), -1).astype(np.uint64)
+
+
 def best_pieces(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
     """The ids of each word's best segmentation; all words have the same length.
 
@@ -72,7 +93,7 @@ def best_pieces(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
     any piece.  Of equal scores the longest last piece wins.
     """
     size = len(words[0])
-    letters = np.array([[ord(c) for c in w] for w in words], np.uint64) + np.uint64(1)
+    letters = code_points(words) + np.uint64(1)
     rows = np.arange(len(words))
     missing = float(vocabulary.scores.min()) * 2 - 10
     score = np.full((len(words), size + 1), -np.inf)
@@ -83,9 +104,7 @@ def best_pieces(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
     for end in range(1, size + 1):
         first = max(0, end - vocabulary.longest)
         value[:, first:end] = value[:, first:end] * np.uint64(MULTIPLIER) + letters[:, end - 1 : end]
-        key = mix(value[:, first:end])
-        at = np.minimum(np.searchsorted(vocabulary.keys, key), len(vocabulary.keys) - 1)
-        piece = np.where(vocabulary.keys[at] == key, vocabulary.ids[at], -1)
+        piece = vocabulary.find(value[:, first:end])
         total = score[:, first:end] + np.where(piece >= 0, vocabulary.scores[piece], -np.inf)
         total[:, -1] = np.where(piece[:, -1] >= 0, total[:, -1], score[:, end - 1] + missing)
         best = total.argmax(1)
@@ -112,56 +131,65 @@ def merged_pieces(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
     the best score, the leftmost if tied, until no union is a piece.
     """
     size, rows = len(words[0]), np.arange(len(words))
-    letters = np.array([[ord(c) for c in w] for w in words], np.uint64) + np.uint64(1)
+    letters = code_points(words) + np.uint64(1)
     # piece[:, s, e] is the id of the substring from s up to e, or -1.
     piece = np.full((len(words), size + 1, size + 2), -1, np.int32)
     value = np.zeros((len(words), size), np.uint64)
     for end in range(1, size + 1):
         first = max(0, end - vocabulary.longest)
         value[:, first:end] = value[:, first:end] * np.uint64(MULTIPLIER) + letters[:, end - 1 : end]
-        key = mix(value[:, first:end])
-        at = np.minimum(np.searchsorted(vocabulary.keys, key), len(vocabulary.keys) - 1)
-        piece[:, first:end, end] = np.where(vocabulary.keys[at] == key, vocabulary.ids[at], -1)
+        piece[:, first:end, end] = vocabulary.find(value[:, first:end])
     # after[:, s] is where the piece that starts at s ends; size + 1 if none starts there.
     after = np.tile(np.minimum(np.arange(1, size + 3), size + 1), (len(words), 1))
     after[:, size:] = size + 1
-    starts = np.arange(size)
+    # before[:, s] is where the piece that ends at s starts.  Index -1 stands for none, here and below.
+    before = np.tile(np.arange(-1, size), (len(words), 1))
+    scores = np.append(vocabulary.scores, -np.inf)
+    # score[:, s] is that of the union of the piece that starts at s and the next one.
+    score = np.full((len(words), size + 1), -np.inf)
+    score[:, : size - 1] = scores[piece[:, np.arange(size - 1), np.arange(2, size + 1)]]
     while True:
-        union = np.take_along_axis(after, after[:, :size], 1)
-        found = piece[rows[:, None], starts, union]
-        score = np.where((found >= 0) & (union <= size), vocabulary.scores[found], -np.inf)
         best = score.argmax(1)
         live = np.flatnonzero(score[rows, best] > -np.inf)
         if not len(live):
             break
         at = best[live]
         gone = after[live, at]
-        after[live, at] = union[live, at]
-        after[live, gone] = size + 1
-    out = []
-    for n, (word, ends) in enumerate(zip(words, after.tolist())):
-        ids, start = [], 0
-        while start < size:
-            one = int(piece[n, start, ends[start]])
-            ids += [one] if one >= 0 else [vocabulary.bytes_from + b for b in word[start].encode("utf-8", "replace")]
-            start = ends[start]
-        out.append(ids)
+        end = after[live, gone]
+        after[live, at], after[live, gone], before[live, end] = end, size + 1, at
+        previous = before[live, at]
+        score[live, gone] = -np.inf
+        score[live, at] = scores[piece[live, at, after[live, end]]]
+        score[live, previous] = scores[piece[live, previous, end]]
+    begins = after[:, :size] <= size
+    row, start = np.nonzero(begins)
+    ids = piece[row, start, after[row, start]]
+    ends = np.cumsum(begins.sum(1)).tolist()
+    flat, out = ids.tolist(), []
+    for first, end in zip([0, *ends], ends):
+        out.append(flat[first:end])
+    for n in set(row[ids < 0].tolist()):
+        letters_at = start[row == n].tolist()
+        out[n] = [i for one, at in zip(out[n], letters_at)
+                  for i in ([one] if one >= 0 else [vocabulary.bytes_from + b for b in words[n][at].encode("utf-8", "replace")])]
     return out
 
 
 def split_text(text: str) -> list[str]:
     """The text as words that start with space marks; joined, they are the marked text."""
     words = re.findall(f"{SPACE_MARK}+[^{SPACE_MARK}]*", SPACE_MARK + text.replace(" ", SPACE_MARK)) if text else []
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
     return [w[i : i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
 
 
 class Encoder:
-    """Encodes texts, remembering the words it has met."""
+    """Encodes texts, remembering the ids of the words it has met as packed 32-bit integers."""
 
     def __init__(self, vocabulary: Vocabulary, search=merged_pieces):
         self.vocabulary, self.search, self.known = vocabulary, search, {}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [split_text(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
@@ -171,22 +199,14 @@ class Encoder:
         for size, words in by_length.items():
             step = max(1, AT_ONCE * 256 // max(256, size * size))
             for at in range(0, len(words), step):
-                self.known.update(zip(words[at : at + step], self.search(words[at : at + step], self.vocabulary)))
-        return [[i for w in words for i in self.known[w]] for words in split]
+                found = self.search(words[at : at + step], self.vocabulary)
+                self.known.update(zip(words[at : at + step], (array("i", ids).tobytes() for ids in found)))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text that the ids stand for, the exact inverse of ``encode``."""
-        v, out, raw = self.vocabulary, [], bytearray()
-        for i in ids:
-            if v.bytes_from <= i < v.bytes_from + 256:
-                raw.append(i - v.bytes_from)
-                continue
-            if raw:
-                out.append(raw.decode("utf-8", "replace"))
-                raw = bytearray()
-            out.append(v.pieces[i])
-        out.append(raw.decode("utf-8", "replace"))
-        return "".join(out).replace(SPACE_MARK, " ")[1:]
+        text = b"".join(map(self.vocabulary.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return text.replace(SPACE_MARK, " ")[1:]
 
 
 def encode_pieces(docs: DataFrame, model: bytes, search=merged_pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -207,6 +227,6 @@ def encode_pieces(docs: DataFrame, model: bytes, search=merged_pieces, id_col: s
                 part = batch.iloc[at : at + 256]
                 ids = encoder.encode(part["text"].tolist())
                 same = [encoder.decode(i) == t for i, t in zip(ids, part["text"])]
-                yield pd.DataFrame({id_col: part[id_col].to_numpy(), "pieces": [np.array(i, np.int32) for i in ids], "restored": same})
+                yield pd.DataFrame({id_col: part[id_col].to_numpy(), "pieces": ids, "restored": same})
 
     return texts.mapInPandas(run, f"`{id_col}` {texts.schema[id_col].dataType.simpleString()}, pieces array<int>, restored boolean")
