@@ -5,6 +5,12 @@ each become another value of the same kind: digits stay digits, letters keep
 their script and case, and names keep gender and script.  The same value gets
 the same surrogate in all texts, different values get different ones, and no
 surrogate is a value that the corpus really holds.
+
+A name is found by a known given name, a title or an introduction ("my name is")
+before it; a telephone number by its form or a word such as "Tel." before it.
+Not found are names without any of these, in capitals throughout, with the
+surname first, in declined Russian forms, or in scripts other than Latin and
+Cyrillic, and bare local numbers without an area code.
 """
 
 from __future__ import annotations
@@ -12,32 +18,64 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import store, text_or_empty
-
-#: Common given names by gender and script.
-NAMES = {
-    ("female", "latin"): ["Anna", "Maria", "Laura", "Julia", "Sarah", "Emma", "Sofia", "Clara", "Elena", "Alice"],
-    ("male", "latin"): ["Peter", "Thomas", "David", "Daniel", "Martin", "James", "Lucas", "Robert", "Paul", "Simon"],
-    ("female", "cyrillic"): ["Анна", "Мария", "Елена", "Ольга", "Ирина", "Наталья"],
-    ("male", "cyrillic"): ["Иван", "Пётр", "Павел", "Сергей", "Михаил", "Николай"],
-}
-GROUP_OF = {name: group for group, names in NAMES.items() for name in names}
+from cartwheel.llm.given_names import NAMES
+
+GROUP_OF = {name: group for group, names in reversed(NAMES.items()) for name in names}
+UPPER, LOWER = ("".join(c for c in map(chr, [*range(0xC0, 0x180), *range(0x400, 0x460)]) if test(c)) for test in (str.isupper, str.islower))
+#: A name may follow these even if its given name is not a known one.
+TITLES = """Mr Mrs Ms Mx Dr Prof Rev Mr. Mrs. Ms. Mx. Dr. Prof. Rev. Miss Sir Doctor Professor Herr Herrn Frau Monsieur Madame Mademoiselle Mme Mlle M. Señor Señora Señorita Sr. Sra. Srta. Doña
+    Signor Signora Senhor Senhora господин госпожа г-н г-жа Господин Госпожа Г-н Г-жа""".split()
+INTRODUCTIONS = ["name is", "Name:", "name:", "Name ist", "heiße", "m'appelle", "m’appelle", "nom est", "Nom:", "Nom :", "me llamo", "Me llamo", "nombre es", "Nombre:", "зовут", "Имя:", "ФИО:"]
+#: A number may follow these even if its form alone does not show that it is a telephone's.
+CALLS = [f"{word}{end}" for word in ("Tel", "tel", "TEL", "Tél", "tél", "Phone", "phone", "Telephone", "telephone", "Telefon", "Téléphone", "téléphone", "Teléfono", "teléfono", "Mobile", "mobile",
+                                      "Mobil", "Móvil", "móvil", "Portable", "Handy", "Cell", "cell", "Fax", "fax", "Телефон", "телефон", "Тел", "тел") for end in ("", ":", ".", ".:", " :")]
+
+
+def any_of(words: Iterable[str]) -> str:
+    """A pattern for the words that shares their beginnings, so that a mismatch shows at the first letters."""
+    tails: dict[str, list[str]] = {}
+    for word in words:
+        tails.setdefault(word[:1], []).append(word[1:])
+    optional = "?" if tails.pop("", None) else ""
+    return f"(?:{'|'.join(re.escape(first) + any_of(rest) for first, rest in tails.items())}){optional}" if tails else ""
+
+
+def after(words: list[str]) -> str:
+    """A pattern for a place behind one of the words and a space."""
+    by_length: dict[int, list[str]] = {}
+    for word in dict.fromkeys(words):
+        by_length.setdefault(len(word), []).append(re.escape(word))
+    return "(?:" + "|".join(rf"(?<=(?<!\w)(?:{'|'.join(same)})\s)" for same in by_length.values()) + ")"
+
+
+PART = rf"(?:[A-Z{UPPER}]['’])?[A-Z{UPPER}][a-z{LOWER}]+(?:[A-Z{UPPER}][a-z{LOWER}]+)?"
+SURNAME = rf"(?:(?:van|von|der|den|de|da|do|dos|di|del|della|la|le|du|el|al|bin|ibn|zu|ter|af) ){{0,3}}{PART}(?:-{PART})*\b"
+GIVEN = rf"{any_of(GROUP_OF)}(?:-{PART})?"
+MIDDLE = rf"(?:{GIVEN}|[A-Z{UPPER}]\.|[А-ЯЁ][а-яё]+(?:вич|ьич|вна|чна)(?= [А-ЯЁ]))"
 #: The kinds in order of precedence.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # Begins where its characters do, or right behind a number found before.
+    "email": r"(?:(?<![A-Za-z0-9._%+-])|(?<=\d))[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.])",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d)",
-    "name": rf"\b(?:{'|'.join(GROUP_OF)}) [A-ZÀ-ÞА-Я][a-zß-ÿа-яё]+\b",
+    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d)"
+             # National forms: an area code in brackets, 3-3-4 digits, pairs, and codes with a leading zero.
+             r"|(?=[\d(])(?<![\w.,+-])(?:(?:[18][ -]?)?\((?!(?:19|20)\d\d\))\d{2,5}\)[ -]?\d{3,4}(?:[ -]?\d{2,4}){1,3}|(?:[18][ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}|8[ -]\d{3}[ -]\d{3}-\d\d-\d\d"
+             r"|0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,9})|[679]\d\d(?: \d\d){3}|0\d{2,4}(?:[ /-]\d{5,8}| \d{3,4} \d{3,4})"
+             rf"|{after(CALLS)}\(?\d(?:[ ()/.-]{{0,2}}\d){{5,11}})(?![\w-]|[.,]\d)",
+    "name": rf"\b(?=[A-Z{UPPER}])(?:{GIVEN} (?:{MIDDLE} ){{0,3}}{SURNAME}(?: {SURNAME})?|{after(TITLES + INTRODUCTIONS)}(?:[A-Z{UPPER}]\. ){{0,2}}{SURNAME}(?: {SURNAME})?)(?![\w.%+-]*@)",
 }
-FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ", "0123456789")
+#: No value begins with a small letter inside a word; that is seen before any pattern is tried.
+FOUND = re.compile(rf"(?:(?=[A-Z{UPPER}\d+(._%-])|(?<![A-Za-z._%+-])(?=[a-z]))(?:{'|'.join(f'(?P<{kind}>{pattern})' for kind, pattern in PATTERNS.items())})")
+ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ", "0123456789",
+             "àáâäãåæçèéêëìíîïñòóôöõøùúûüýß", "ÀÁÂÄÃÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÖÕØÙÚÛÜÝ", "ąćčďđęěğłńňőřśşšťůűźżž", "ĄĆČĎĐĘĚĞŁŃŇŐŘŚŞŠŤŮŰŹŻŽ", "ёђєіїјљњћўџ", "ЁЂЄІЇЈЉЊЋЎЏ")
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
@@ -46,15 +84,16 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "address":
         return ".".join(str(b % 254 + 1) for b in stream[:4])
     start, prefix = 0, ""
-    if kind == "name":
-        given = value.split(" ")[0]
-        names = NAMES[GROUP_OF[given]]
-        start, prefix = len(given), names[stream[-1] % len(names)]
-    if kind == "phone":  # the country stays
-        start = re.match(r"\+\d{1,3}", value).end() if not value[1:4].isdigit() else 2
+    if kind == "name" and (group := GROUP_OF.get(re.split("[ -]", value)[0])):
+        start, prefix = value.index(" "), NAMES[group][int.from_bytes(stream[-2:]) % len(NAMES[group])]
+    if kind == "phone":  # the country, or the digit before an area code, stays
+        start = 2 if re.match(r"\+\d{4}", value) else re.match(r"\+\d{1,3}|\(?0|[18](?=[ .(-])|", value).end()
         prefix = value[:start]
     end = value.rindex(".") if kind == "email" else len(value)
     out = [next((a[(a.index(c) + stream[i]) % len(a)] for a in ALPHABETS if c in a), c) for i, c in enumerate(value[start:end])]
+    if kind == "name":  # short names could run out, so later attempts are longer
+        letters = next((a for a in ALPHABETS if value[-1] in a), ALPHABETS[0])
+        out += [letters[b % len(letters)] for b in stream[end : end + attempt // 8]]
     return prefix + "".join(out) + value[end:]
 
 
