@@ -9,6 +9,7 @@ the scores are an order of merging instead, and ``merged_pieces`` follows it.
 
 from __future__ import annotations
 
+import heapq
 import re
 from array import array
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from cartwheel.llm.common import MULTIPLIER, mix, text_or_empty
 SPACE_MARK = "▁"
 #: Words of one length searched at once, and distinct words remembered by a task.
 AT_ONCE, REMEMBERED = 4096, 300_000
-#: A longer run without a space is encoded in parts of this many characters.
+#: Longer runs without a space are parted where no piece can lie across; what is still longer merges by a queue.
 LONGEST = 512
 
 
@@ -47,6 +48,7 @@ class Vocabulary:
         self.begun[self.keys >> np.uint64(44)] = True
         self.lengths = np.array([len(p) for p in self.pieces])
         self.longest = int(self.lengths[usable].max())
+        self.id_of = {self.pieces[i]: i for i in usable.tolist()}
         self.raw = [p.encode() for p in self.pieces]
         self.raw[self.bytes_from : self.bytes_from + 256] = [bytes([b]) for b in range(256)]
 
@@ -60,6 +62,18 @@ class Vocabulary:
         ids[likely] = np.where(self.keys[at] == keys, self.ids[at], -1)
         return ids
 
+    def parts(self, run: str) -> list[str]:
+        """The run, cut wherever no piece can lie across, so that the parts have the same ids as the whole."""
+        letters = code_points([run])[0] + np.uint64(1)
+        value, change = letters.copy(), np.zeros(len(run) + 1, np.int64)
+        for length in range(2, min(self.longest, len(run)) + 1):
+            value = value[:-1] * np.uint64(MULTIPLIER) + letters[length - 1 :]
+            start = np.flatnonzero(self.find(value) >= 0)
+            change[start + 1] += 1
+            change[start + length] -= 1
+        cuts = [0, *(np.flatnonzero(np.cumsum(change)[1:-1] == 0) + 1).tolist(), len(run)]
+        return [run[a:b] for a, b in zip(cuts, cuts[1:])]
+
 
 def read_vocabulary(model: bytes) -> Vocabulary:
     """The vocabulary of a SentencePiece model file with byte fallback."""
@@ -124,6 +138,36 @@ def best_pieces(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
     return out
 
 
+def merged_run(run: str, vocabulary: Vocabulary) -> list[int]:
+    """The ids that merging gives for one long run, in time that hardly grows faster than its length."""
+    size, id_of, scores = len(run), vocabulary.id_of, vocabulary.scores
+    # after[s] is where the piece that starts at s ends, 0 if none starts there; before[e] is where the piece that ends at e starts.
+    after, before = [*range(1, size + 1), 0], [*range(-1, size)]
+    queue: list[tuple[float, int, int, int]] = []
+
+    def offer(start: int, middle: int, end: int) -> None:
+        if end - start <= vocabulary.longest and (piece := id_of.get(run[start:end])) is not None:
+            heapq.heappush(queue, (-scores[piece], start, middle, end))
+
+    for start in range(size - 1):
+        offer(start, start + 1, start + 2)
+    while queue:
+        _, start, middle, end = heapq.heappop(queue)
+        if after[start] != middle or after[middle] != end:
+            continue
+        after[start], after[middle], before[end] = end, 0, start
+        if start:
+            offer(before[start], start, end)
+        if end < size:
+            offer(start, end, after[end])
+    ids, start = [], 0
+    while start < size:
+        piece = id_of.get(run[start : after[start]])
+        ids += [piece] if piece is not None else [vocabulary.bytes_from + b for b in run[start].encode("utf-8", "replace")]
+        start = after[start]
+    return ids
+
+
 def merged_pieces(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
     """The ids that merging gives; all words have the same length.
 
@@ -131,6 +175,8 @@ def merged_pieces(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
     the best score, the leftmost if tied, until no union is a piece.
     """
     size, rows = len(words[0]), np.arange(len(words))
+    if size > LONGEST:
+        return [merged_run(word, vocabulary) for word in words]
     letters = code_points(words) + np.uint64(1)
     # piece[:, s, e] is the id of the substring from s up to e, or -1.
     piece = np.full((len(words), size + 1, size + 2), -1, np.int32)
@@ -177,10 +223,7 @@ def merged_pieces(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
 
 def split_text(text: str) -> list[str]:
     """The text as words that start with space marks; joined, they are the marked text."""
-    words = re.findall(f"{SPACE_MARK}+[^{SPACE_MARK}]*", SPACE_MARK + text.replace(" ", SPACE_MARK)) if text else []
-    if max(map(len, words), default=0) <= LONGEST:
-        return words
-    return [w[i : i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
+    return re.findall(f"{SPACE_MARK}+[^{SPACE_MARK}]*", SPACE_MARK + text.replace(" ", SPACE_MARK)) if text else []
 
 
 class Encoder:
@@ -191,6 +234,9 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [split_text(t) for t in texts]
+        for n, words in enumerate(split):
+            if max(map(len, words), default=0) > LONGEST:
+                split[n] = [part for w in words for part in (self.vocabulary.parts(w) if len(w) > LONGEST else [w])]
         if len(self.known) > REMEMBERED:
             self.known = {}
         by_length: dict[int, list[str]] = {}
