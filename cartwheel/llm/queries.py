@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import scratch
-from cartwheel.llm import (contamination, language_model, near_duplicates, nearest, pieces, repeated_passages, secret_spans,
+from cartwheel.llm import (contamination, language_model, manifest, near_duplicates, nearest, pieces, repeated_passages, secret_spans,
                            surrogates, token_files, toxicity)
 
 
@@ -92,3 +92,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     found = nearest.nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def verified_manifest(docs: DataFrame) -> DataFrame:
+    """The manifest of documents, and whether each text as received (``received_text``) still belongs to it."""
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    signed = docs.select("doc_id", "source", manifest.row_digest(*columns, "text").alias("leaf"), manifest.row_digest(*columns, "received_text").alias("received"))
+    proven = manifest.merkle_manifest(signed, leaf="leaf", group="source", order="doc_id")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text("siblings"), 256).alias("proof_sha256"),
+                         manifest.folded("received", "siblings").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
