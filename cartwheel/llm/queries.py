@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import scratch
-from cartwheel.llm import (contamination, language_model, manifest, near_duplicates, nearest, pieces, repeated_passages, secret_spans,
+from cartwheel.llm import (contamination, edit_fingerprints, language_model, manifest, near_duplicates, nearest, pieces, repeated_passages, secret_spans,
                            surrogates, token_files, toxicity)
 
 
@@ -101,3 +101,12 @@ def verified_manifest(docs: DataFrame) -> DataFrame:
     proven = manifest.merkle_manifest(signed, leaf="leaf", group="source", order="doc_id")
     return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.proof_text("siblings"), 256).alias("proof_sha256"),
                          manifest.folded("received", "siblings").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def compared_fingerprints(texts: DataFrame) -> DataFrame:
+    """Fingerprints of each text, and how alike those of its edited version and of the next document are."""
+    described = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited_text", 256).alias("edited_sha256"), "text", "edited_text", "next_text")
+    marked = edit_fingerprints.with_fingerprints(described, {"text": "fingerprint", "edited_text": "edited_fingerprint", "next_text": "next_fingerprint"})
+    return marked.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                         edit_fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+                         edit_fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"))
