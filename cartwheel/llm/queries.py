@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel import scratch
 from cartwheel.llm import (contamination, edit_fingerprints, language_model, manifest, near_duplicates, nearest, pieces, repeated_passages, secret_spans,
-                           surrogates, token_files, toxicity)
+                           surrogates, token_alignment, token_files, toxicity)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +110,8 @@ def compared_fingerprints(texts: DataFrame) -> DataFrame:
     return marked.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                          edit_fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
                          edit_fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in every document."""
+    return token_alignment.align_tokens(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
