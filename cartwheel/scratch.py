@@ -43,10 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one if nothing was ever written there; other errors raise."""
+def read_if_written(spark: SparkSession, path: str, schema: str, declared: bool = False, base: str | None = None) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was ever written there; other errors raise.
+
+    ``declared`` reads it with ``schema`` instead of the files' own; ``base`` is the folder
+    from which on folder names are columns.
+    """
+    reader = spark.read.schema(schema) if declared else spark.read
     try:
-        return spark.read.parquet(path)
+        return (reader.option("basePath", base) if base else reader).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
