@@ -1,136 +1,80 @@
 """Keep the per-pair activity table current by merging each day's arrivals.
 
-Stored under one folder:
-
-* ``pairs/v=<n>``  - version n of the table, one row per ``(user_id, seller_id)``
-  with mergeable counters: rows with an item, rows with an action, rows of
-  each action with an item, and the numbers of distinct items, categories and
-  days seen so far;
-* ``seen/version=<n>`` - the ``(pair, kind, value)`` facts first seen by the
-  merge that wrote version n; a value already seen for the pair is not
-  counted again, which makes the distinct counts additive;
-* ``commits`` - one row per merged batch with the version it produced.
-
-A merge reads the latest committed version, full-outer-joins it with the
-batch's per-pair delta and writes the next version; only then is the batch
-recorded as committed.  A batch already in ``commits`` is skipped, so reruns
-are no-ops, and a stop at any point leaves the last committed version intact
-for the restart (a half-written version or ``seen`` partition is overwritten
-when the batch is merged again).
+The stored table holds additive facts: how many rows of a ``(user_id, seller_id)`` pair
+had a given item, category, day or action.  An arrival date adds the facts of the pairs it
+touches and leaves all others alone.  Facts of several dates add up, so distinct counts stay
+exact although a value may arrive on many dates.  ``sources.deliveries`` keeps the record of
+merged dates and gathers small deliveries into larger ones; a date that is merged already is
+skipped, and a stop at any point loses and repeats nothing.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import scratch
 from cartwheel.functions.codes import utc_date
-from cartwheel.sources import tables
+from cartwheel.plans.log_store import arrival_dates, arrived_between
+from cartwheel.sources import deliveries, tables
 
 PAIR = ["user_id", "seller_id"]
-COUNTERS = ["with_item", "with_action", "a0", "a1", "a2", "a3", "items", "cats", "days"]
-COMMITS_SCHEMA = "batch string, version long"
+FACT = [*PAIR, "kind", "value"]
+FACTS = "user_id long, seller_id long, kind string, value long, n long"
 
 
-def committed(spark: SparkSession, store_dir: str) -> dict[str, int]:
-    """Merged batches and the versions they produced."""
-    return {r["batch"]: r["version"] for r in scratch.read_if_written(spark, f"{store_dir}/commits", COMMITS_SCHEMA).collect()}
+def added(facts: DataFrame, *more: str) -> DataFrame:
+    """The facts with their counts added up."""
+    return facts.groupBy(*FACT, *more).agg(F.sum("n").alias("n"))
 
 
-def _facts(rows: DataFrame) -> DataFrame:
-    kinds = F.array(F.struct(F.lit("item").alias("kind"), F.col("item_id").alias("value")),
-                    F.struct(F.lit("cat").alias("kind"), F.col("cat_id").alias("value")),
-                    F.struct(F.lit("day").alias("kind"), F.col("time_stamp").cast("bigint").alias("value")))
-    return (rows.select(*PAIR, F.explode(kinds).alias("f"))
-            .select(*PAIR, "f.kind", "f.value").where(F.col("value").isNotNull()).distinct())
+def pair_facts(rows: DataFrame) -> DataFrame:
+    """``batch`` (the arrival date) and the facts of the rows; each pair also has one fact of its own, so that it exists."""
+    with_item = F.col("item_id").isNotNull().cast("long")
+    fact = lambda kind, value, n=F.lit(1).cast("long"): F.struct(F.lit(kind).alias("kind"), value.cast("long").alias("value"), n.alias("n"))
+    kinds = F.array(fact("pair", F.lit(0)), fact("item", F.col("item_id")), fact("cat", F.col("cat_id")), fact("day", F.col("time_stamp")),
+                    fact("action", F.col("action_type"), with_item))
+    return added(rows.select(*PAIR, utc_date("received_at").cast("string").alias("batch"), F.inline(kinds)).where("value IS NOT NULL"), "batch")
 
 
-def merge_batch(spark: SparkSession, store_dir: str, batches: list[str], rows: DataFrame,
-                version: int | None) -> int:
-    """Merge the rows of one or more arrival batches into the stored table; returns the new version.
+def merge_arrivals(spark: SparkSession, log: DataFrame, store_dir: str, days: list[date] | None = None, together: int = 64) -> list[date]:
+    """Merge the arrival dates of ``log`` (or those of ``days``) that the store lacks, oldest first; returns them.
 
-    The batches are committed together, after the new version is written.
-    """
-    rows = rows.where(F.col("seller_id").isNotNull())
-    new_version = 0 if version is None else version + 1
-    seen = scratch.read_if_written(spark, f"{store_dir}/seen", "user_id long, seller_id long, kind string, value long, version long")
-    # facts of committed versions only: a merge interrupted before its commit never counts
-    earlier = seen.where(F.col("version") <= F.lit(-1 if version is None else version)).drop("version")
-    fresh = _facts(rows).join(earlier, [*PAIR, "kind", "value"], "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{store_dir}/seen/version={new_version}")
-    fresh = spark.read.parquet(f"{store_dir}/seen/version={new_version}")
-    new_values = fresh.groupBy(*PAIR).agg(*[F.count_if(F.col("kind") == k).alias(c)
-                                            for k, c in (("item", "items"), ("cat", "cats"), ("day", "days"))])
-    item = F.col("item_id")
-    additive = rows.groupBy(*PAIR).agg(
-        F.count(item).alias("with_item"), F.count("action_type").alias("with_action"),
-        *[F.count(F.when(F.col("action_type") == a, item)).alias(f"a{a}") for a in range(4)])
-    delta = additive.join(new_values, PAIR, "left").fillna(0, subset=["items", "cats", "days"])
-    if version is None:
-        merged = delta
-    else:
-        prev = spark.read.parquet(f"{store_dir}/pairs/v={version}")
-        joined = prev.alias("p").join(delta.alias("d"), PAIR, "full_outer")
-        merged = joined.select(*PAIR, *[(F.coalesce(F.col(f"p.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
-                                        .cast("bigint").alias(c) for c in COUNTERS])
-    merged.select(*PAIR, *[F.col(c).cast("bigint") for c in COUNTERS]) \
-        .write.mode("overwrite").parquet(f"{store_dir}/pairs/v={new_version}")
-    spark.createDataFrame([(b, new_version) for b in batches], COMMITS_SCHEMA) \
-        .coalesce(1).write.mode("append").parquet(f"{store_dir}/commits")
-    return new_version
-
-
-def merge_batches(spark: SparkSession, log: DataFrame, store_dir: str, batches: list[str] | None = None,
-                  per_merge: int = 1) -> int | None:
-    """Merge the log's arrival days, oldest first, skipping those already merged.
-
-    A batch is named ``d<yyyyMMdd>`` after its UTC arrival date.  ``batches``
-    limits the run to some of them; by default every arrival date in ``log``
-    is merged.  ``per_merge`` pending batches are merged per new version (1
-    for a daily job; more when catching up a backlog, which writes fewer
-    versions and gives the same table).  Returns the latest version.
+    Each date has its own files and its own line in the record.  When many are waiting, one job
+    writes up to ``together`` of them.
     """
-    done = committed(spark, store_dir)
-    version = max(done.values()) if done else None
-    arrived = log.withColumn("_batch", F.date_format(utc_date("received_at"), "'d'yyyyMMdd"))
-    keys = batches if batches is not None else sorted(r[0] for r in arrived.select("_batch").distinct().collect())
-    pending = [k for k in keys if k not in done]
-    for i in range(0, len(pending), per_merge):
-        group = pending[i:i + per_merge]
-        rows = arrived.where(F.col("_batch").isin(*group)).drop("_batch")
-        version = merge_batch(spark, store_dir, group, rows, version)
-    return version
+    log = log.dropna(subset=PAIR)
+    done = deliveries.batches(spark, store_dir)
+    waiting = [d for d in arrival_dates(log) if d.isoformat() not in done and (days is None or d in days)]
+    for at in range(0, len(waiting), together):
+        some = waiting[at : at + together]
+        rows = arrived_between(log, some[0], some[-1]).where(utc_date("received_at").isin(some))
+        deliveries.add_all(pair_facts(rows), store_dir, [d.isoformat() for d in some])
+        deliveries.compact(spark, store_dir, FACTS, added)
+    return waiting
 
 
 def current_activity(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored table as the pair activity report (``user_merchant_activity`` columns)."""
-    done = committed(spark, store_dir)
-    if not done:
-        raise FileNotFoundError(f"no merged batch under {store_dir}")
-    t = spark.read.parquet(f"{store_dir}/pairs/v={max(done.values())}")
-    acted = F.col("with_action") > 0
-    return t.select(
-        *PAIR, F.col("with_item").alias("total_logs"),
-        F.nullif(F.col("items"), F.lit(0)).alias("unique_item_ids"),
-        F.nullif(F.col("cats"), F.lit(0)).alias("categories"),
-        F.nullif(F.col("days"), F.lit(0)).alias("browse_days"),
-        *[F.when(acted, F.col(f"a{a}")).alias(n) for a, n in
-          enumerate(["one_clicks", "shopping_carts", "purchase_times", "favourite_times"])])
-
-
-def pair_activity_upsert(spark: SparkSession, folder: str, store_dir: str | None = None,
-                         per_merge: int = 32) -> DataFrame:
-    """Merge the whole log into the stored pair table by arrival day and return the table.
-
-    This replays a season as a backlog: the first half of the arrival days is
-    merged, then the job restarts and merges the rest, ``per_merge`` days per
-    new version.
+    facts = added(deliveries.stored(spark, store_dir, FACTS))
+    of = lambda kind: F.col("kind") == kind
+    distinct = lambda kind: F.nullif(F.count_if(of(kind)), F.lit(0))
+    rows = lambda wanted: F.coalesce(F.sum(F.when(wanted, F.col("n"))), F.lit(0))
+    return facts.groupBy(*PAIR).agg(
+        rows(of("item")).alias("total_logs"), distinct("item").alias("unique_item_ids"), distinct("cat").alias("categories"), distinct("day").alias("browse_days"),
+        *(F.when(F.count_if(of("action")) > 0, rows(of("action") & (F.col("value") == a))).alias(name)
+          for a, name in enumerate(["one_clicks", "shopping_carts", "purchase_times", "favourite_times"])))
+
+
+def pair_activity_upsert(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the whole log into the stored pair table by arrival date and return the table.
+
+    The newest dates follow one by one after a restart, as in daily use.
     """
     store = store_dir or scratch.fresh_dir(spark, "pair_activity_store")
     log = tables.user_log(spark, folder)
-    days = sorted(r[0] for r in log.select(F.date_format(utc_date("received_at"), "'d'yyyyMMdd")).distinct().collect())
-    half = len(days) // 2
-    merge_batches(spark, log, store, days[:half], per_merge)
-    merge_batches(spark, log, store, None, per_merge)
+    merge_arrivals(spark, log, store, arrival_dates(log)[:-3])
+    merge_arrivals(spark, log, store, together=1)
     return current_activity(spark, store)
