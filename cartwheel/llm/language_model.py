@@ -27,9 +27,9 @@ START, END = np.uint64(1), np.uint64(2)
 DISCOUNT = 0.5
 #: Words above one in so many tokens have their counts sent to every task: there are fewer than this.
 FREQUENT = 20_000
-#: Weight of the unigram model against a context's count.
-PRIOR = 0.25
-TOKENS_PER_SHARD, TEXTS_PER_BLOCK = 4_000_000, 2000
+#: Weight of the unigram model against a frequent context's count, and the number of imaginary tokens that it has after any other.
+PRIOR, RARE_PRIOR = 0.5, 40.0
+TOKENS_PER_SHARD, TEXTS_PER_BLOCK = 1_000_000, 2000
 STEPS = 8192
 BYTES = 6
 
@@ -161,31 +161,43 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
                                      different.tobytes(), times.astype(np.uint32).tobytes(), before[mine].view(np.uint8).reshape(-1, 8)[:, :BYTES].tobytes()))
                 yield pd.DataFrame(rows, columns=["shard", "ids", "learns", "place", "word", "times", "before"])
 
+    def prior(known: np.ndarray) -> np.ndarray:
+        """The weight of the unigram model after contexts with these counts; 0 stands for any context that is not frequent."""
+        return np.where(known > 0, PRIOR * known, RARE_PRIOR)
+
+    def unpacked(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words of a block, the words before them, and the text that each is in."""
+        before = np.zeros((len(block.before) // BYTES, 8), np.uint8)
+        before[:, :BYTES] = np.frombuffer(block.before, np.uint8).reshape(-1, BYTES)
+        return np.repeat(np.frombuffer(block.word, np.uint64), np.frombuffer(block.times, np.uint32)), before.view(np.uint64).ravel(), np.frombuffer(block.place, np.uint16)
+
     def answer(blocks: pd.DataFrame) -> pd.DataFrame:
-        word = np.concatenate([np.repeat(np.frombuffer(w, np.uint64), np.frombuffer(t, np.uint32)) for w, t in zip(blocks["word"], blocks["times"])])
-        packed = np.frombuffer(b"".join(blocks["before"]), np.uint8).reshape(-1, BYTES)
-        before = np.zeros((len(packed), 8), np.uint8)
-        before[:, :BYTES] = packed
-        before = before.view(np.uint64).ravel()
-        offset = np.cumsum([0, *map(len, blocks["ids"])])
-        text = np.concatenate([np.frombuffer(p, np.uint16).astype(np.int64) + o for p, o in zip(blocks["place"], offset)])
-        learning = np.concatenate([np.asarray(x, bool) for x in blocks["learns"]])[text]
+        training = []
+        for block in blocks.itertuples():
+            word, before, text = unpacked(block)
+            learning = np.asarray(block.learns, bool)[text]
+            training.append((word[learning], before[learning]))
+        found = []
         with tempfile.TemporaryDirectory() as folder:
-            trie = Trie(word[learning], before[learning], folder)
-            at, count = trie.count(word)
-            pair = trie.pairs(at, before)
-        count = np.maximum(count, looked_up(hot, hot_counts, word))
-        context = PRIOR * np.maximum(looked_up(short[by_short], hot_counts[by_short], before), least)
-        alone = np.where(count > 0, count - DISCOUNT, DISCOUNT * distinct + 1) / (total + 1)
-        score = np.log10(pair + context * alone)
-        score -= np.where(word != END, np.log10(count + PRIOR * np.maximum(np.where(count > least, count, 0), least)), 0)
-        sums = [np.bincount(text, x, offset[-1]) for x in (np.ones(len(text)), count > 0, np.log10(count + 1.0), score)]
-        return pd.DataFrame({"id": [i for ids in blocks["ids"] for i in ids], "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64),
-                             "base": sums[2], "score": sums[3]})
+            trie = Trie(*map(np.concatenate, zip(*training)), folder)
+            training.clear()
+            for block in blocks.itertuples():
+                word, before, text = unpacked(block)
+                at, count = trie.count(word)
+                pair = trie.pairs(at, before)
+                common = looked_up(hot, hot_counts, word)
+                count = np.maximum(count, common)
+                alone = np.where(count > 0, count - DISCOUNT, DISCOUNT * distinct + 1) / (total + 1)
+                # Every word but the end is the context of the next one, so its count is known here.
+                score = np.log10(pair + prior(looked_up(short[by_short], hot_counts[by_short], before)) * alone)
+                score -= np.where(word != END, np.log10(count + prior(common)), 0)
+                sums = [np.bincount(text, x, len(block.ids)) for x in (np.ones(len(text)), count > 0, np.log10(count + 1.0), score)]
+                found.append(pd.DataFrame({"id": list(block.ids), "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64), "base": sums[2], "score": sums[3]}))
+        return pd.concat(found, ignore_index=True)
 
     dealt = texts.mapInPandas(deal, f"shard int, ids array<{key}>, learns array<boolean>, place binary, word binary, times binary, before binary")
     parts = dealt.groupBy("shard").applyInPandas(answer, f"id {key}, n_tokens long, n_known long, base double, score double")
-    first = float(np.log10(frequent[int(START)] + PRIOR * max(frequent[int(START)], least)))
+    first = float(np.log10(frequent[int(START)] + prior(np.array(frequent[int(START)]))))
     return parts.groupBy("id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("b"), F.sum("score").alias("s")).select(
         F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("b") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"), (F.col("s") - first).alias("score"))

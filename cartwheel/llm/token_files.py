@@ -25,7 +25,11 @@ AT_ONCE = 64
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: bytes, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and ``tokens`` (with ``end_id`` after the last) of every row, in the order of the rows; null texts count as empty."""
+    """The id and ``tokens`` (with ``end_id`` after the last) of every row, in the order of the rows.
+
+    Null texts count as empty.  Where a text holds the name of a special token, the library's
+    default applies: it becomes that token.  Ids may be null or repeat.
+    """
     texts = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     packed = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -34,7 +38,6 @@ def encode_documents(docs: DataFrame, tokenizer_json: bytes, end_id: int = 0, id
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(packed.value.decode())
-        tokenizer.encode_special_tokens = True
         for batch in batches:
             for at in range(0, len(batch), AT_ONCE):
                 part = batch.iloc[at : at + AT_ONCE]
