@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ DISCOUNT = 0.5
 FREQUENT = 20_000
 #: Weight of the unigram model against a frequent context's count, and the number of imaginary tokens that it has after any other.
 PRIOR, RARE_PRIOR = 0.5, 40.0
-TOKENS_PER_SHARD, TEXTS_PER_BLOCK = 1_000_000, 2000
+TOKENS_PER_SHARD, TEXTS_PER_BLOCK = 2_000_000, 2000
 STEPS = 8192
 BYTES = 6
 
@@ -119,7 +120,7 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     Returns the id, ``n_tokens`` (words and one end), ``n_known``, ``train_tokens``,
     ``base_score`` (add-one unigrams) and ``score`` (the model), both log10
     probabilities of the text.  Null and empty texts consist of the end alone.
-    Rows that share an id, null included, are scored as parts of one text.
+    Ids may be null or repeat.
     """
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
     counts = store(texts.where("learns").select("text").mapInPandas(_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
@@ -140,6 +141,8 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
         return np.where(keys[at] == wanted, values[at], 0)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The words of each block of texts, parted by shard; the first part also carries the ids."""
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for at in range(0, len(batch), TEXTS_PER_BLOCK):
                 part = batch.iloc[at : at + TEXTS_PER_BLOCK]
@@ -157,9 +160,10 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
                     if len(mine):
                         held, place = np.unique(text[mine], return_inverse=True)
                         different, times = np.unique(word[mine], return_counts=True)
-                        rows.append((n, part["id"].iloc[held].tolist(), part["learns"].iloc[held].tolist(), place.astype(np.uint16).tobytes(),
+                        rows.append((n, block, None if rows else part["id"].tolist(), held.tobytes(), part["learns"].to_numpy(bool)[held].tobytes(), place.astype(np.uint16).tobytes(),
                                      different.tobytes(), times.astype(np.uint32).tobytes(), before[mine].view(np.uint8).reshape(-1, 8)[:, :BYTES].tobytes()))
-                yield pd.DataFrame(rows, columns=["shard", "ids", "learns", "place", "word", "times", "before"])
+                yield pd.DataFrame(rows, columns=["shard", "block", "ids", "held", "learns", "place", "word", "times", "before"])
+                block += 1
 
     def prior(known: np.ndarray) -> np.ndarray:
         """The weight of the unigram model after contexts with these counts; 0 stands for any context that is not frequent."""
@@ -175,7 +179,7 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
         training = []
         for block in blocks.itertuples():
             word, before, text = unpacked(block)
-            learning = np.asarray(block.learns, bool)[text]
+            learning = np.frombuffer(block.learns, bool)[text]
             training.append((word[learning], before[learning]))
         found = []
         with tempfile.TemporaryDirectory() as folder:
@@ -191,13 +195,24 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
                 # Every word but the end is the context of the next one, so its count is known here.
                 score = np.log10(pair + prior(looked_up(short[by_short], hot_counts[by_short], before)) * alone)
                 score -= np.where(word != END, np.log10(count + prior(common)), 0)
-                sums = [np.bincount(text, x, len(block.ids)) for x in (np.ones(len(text)), count > 0, np.log10(count + 1.0), score)]
-                found.append(pd.DataFrame({"id": list(block.ids), "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64), "base": sums[2], "score": sums[3]}))
-        return pd.concat(found, ignore_index=True)
-
-    dealt = texts.mapInPandas(deal, f"shard int, ids array<{key}>, learns array<boolean>, place binary, word binary, times binary, before binary")
-    parts = dealt.groupBy("shard").applyInPandas(answer, f"id {key}, n_tokens long, n_known long, base double, score double")
+                sums = np.array([np.bincount(text, x) for x in (np.ones(len(text)), count > 0, np.log10(count + 1.0), score)])
+                found.append((block.block, block.ids, block.held, sums[:2].astype(np.uint32).tobytes(), sums[2:].tobytes()))
+        return pd.DataFrame(found, columns=["block", "ids", "held", "counts", "logs"])
+
+    def added(parts: pd.DataFrame) -> pd.DataFrame:
+        """The sums of a block's texts over all shards."""
+        ids = next(list(i) for i in parts["ids"] if i is not None)
+        counts, logs = np.zeros((2, len(ids)), np.int64), np.zeros((2, len(ids)))
+        for part in parts.itertuples():
+            held = np.frombuffer(part.held, np.uint16)
+            counts[:, held] += np.frombuffer(part.counts, np.uint32).reshape(2, -1)
+            logs[:, held] += np.frombuffer(part.logs).reshape(2, -1)
+        return pd.DataFrame({"id": ids, "n_tokens": counts[0], "n_known": counts[1], "base": logs[0], "score": logs[1]})
+
+    dealt = texts.mapInPandas(deal, f"shard int, block long, ids array<{key}>, held binary, learns binary, place binary, word binary, times binary, before binary")
+    parts = dealt.groupBy("shard").applyInPandas(answer, f"block long, ids array<{key}>, held binary, counts binary, logs binary")
+    scored = parts.groupBy("block").applyInPandas(added, f"id {key}, n_tokens long, n_known long, base double, score double")
     first = float(np.log10(frequent[int(START)] + prior(np.array(frequent[int(START)]))))
-    return parts.groupBy("id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("b"), F.sum("score").alias("s")).select(
+    return scored.select(
         F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("b") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"), (F.col("s") - first).alias("score"))
+        (F.col("base") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"), (F.col("score") - first).alias("score"))
