@@ -38,11 +38,6 @@ def known_gender(c: str | Column = "gender") -> Column:
     return F.when(c.isin(*GENDERS), c)
 
 
-def null_unknowns(users: DataFrame) -> DataFrame:
-    """Turn age 0 and gender 2 (and any other code outside the known ones) into null."""
-    return users.withColumns({"age_range": known_age(), "gender": known_gender()})
-
-
 def cast_codes(df: DataFrame, columns: list[str], to: str = "int") -> DataFrame:
     """Cast text codes to whole numbers; ``'3.0'`` reads as 3, junk as null.
 
@@ -57,11 +52,6 @@ def cast_codes(df: DataFrame, columns: list[str], to: str = "int") -> DataFrame:
     return df.withColumns(out)
 
 
-def weighted_indicator(column: str | Column, code: int, weight: str | Column) -> Column:
-    """``weight`` where ``column`` equals ``code``, else 0 (null ``column`` gives 0)."""
-    return F.when(col_of(column) == code, col_of(weight)).otherwise(F.lit(0))
-
-
 def day_date(ts: str | Column = "time_stamp", year: int = SEASON_YEAR) -> Column:
     """A ``mmdd`` day code as a date of ``year``; null when it names no date."""
     ts = col_of(ts)
@@ -81,9 +71,10 @@ def utc_date(ts: str | Column = "received_at") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def format_tuple(key: Column, value: Column) -> Column:
-    """Render ``(key,value)`` with no spaces; doubles in shortest round-trip form."""
-    return F.concat(F.lit("("), key.cast("string"), F.lit(","), value.cast("string"), F.lit(")"))
+def format_tuple(df: DataFrame, key: str, value: str) -> Column:
+    """Render two columns of ``df`` as ``(key,value)`` with no spaces; doubles in shortest round-trip form."""
+    text = lambda c: double_text(c) if isinstance(df.schema[c].dataType, T.DoubleType) else F.col(c).cast("string")
+    return F.concat(F.lit("("), text(key), F.lit(","), text(value), F.lit(")"))
 
 
 def java_double_text(x: float | None) -> str | None:

@@ -1,8 +1,8 @@
-"""Counting steps: grouped counts, distinct users, shares of a total, job counters."""
+"""Counting steps: grouped counts and shares of a total."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,20 +11,6 @@ def count_by(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def count_distinct_users(df: DataFrame, by: str, name: str = "num") -> DataFrame:
-    """Distinct users per ``by``: de-duplicate ``(user_id, by)`` first, then count."""
-    return (df.select("user_id", by).where(F.col("user_id").isNotNull()).distinct()
-            .groupBy(by).agg(F.count(F.lit(1)).alias(name)))
-
-
-def total_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("total"))
-
-
-def total_of(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.sum(column).alias("total"))
-
-
 def share_of_total(counts: DataFrame, column: str = "count", name: str = "ratio",
                    within: list[str] | None = None) -> DataFrame:
     """Each group's ``column`` over the total of the kept groups.
@@ -45,8 +31,3 @@ def share_within(counts: DataFrame, group: list[str], column: str = "count", nam
     totals = counts.groupBy(*group).agg(F.sum(column).alias("_total"))
     return (counts.join(totals, group, "inner")
             .withColumn(name, F.col(column) / F.col("_total")).drop("_total"))
-
-
-def count_accepted(df: DataFrame, predicate: Column, name: str = "accepted") -> DataFrame:
-    """How many rows pass ``predicate``, as a one-row counter (0 on empty input)."""
-    return df.agg(F.count_if(predicate).alias(name))

@@ -6,28 +6,12 @@ action code never pass a day or action filter.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.schemas import ENGAGEMENT_CODES, PURCHASE
 
 
-def project(df: DataFrame, keep: Iterable[str] | None = None, drop: Iterable[str] | None = None) -> DataFrame:
-    """Keep or drop columns."""
-    if keep is not None:
-        df = df.select(*keep)
-    if drop is not None:
-        df = df.drop(*drop)
-    return df
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns, e.g. to align ``seller_id`` with ``merchant_id``."""
-    return df.withColumnsRenamed(mapping)
-
-
 def on_day(log: DataFrame, day: int) -> DataFrame:
     """Rows of one day code."""
     return log.where(F.col("time_stamp") == day)
@@ -41,20 +25,3 @@ def engagements(log: DataFrame) -> DataFrame:
 def purchases(log: DataFrame) -> DataFrame:
     """Purchase rows."""
     return log.where(F.col("action_type") == PURCHASE)
-
-
-def in_age_bands(users: DataFrame, low: int, high: int, column: str = "age_range") -> DataFrame:
-    """Users whose band lies in ``[low, high]``; a null band fails."""
-    return users.where(F.col(column).between(low, high))
-
-
-def with_codes(df: DataFrame, column: str, codes: Iterable[int]) -> DataFrame:
-    """Rows whose ``column`` is one of ``codes``."""
-    return df.where(F.col(column).isin(*codes))
-
-
-def not_null(df: DataFrame, *columns: str) -> DataFrame:
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)

@@ -33,11 +33,6 @@ def users_with(profiles: DataFrame, column: str, codes=None) -> DataFrame:
     return profiles.where(cond).select("user_id", column)
 
 
-def join_profiles(log: DataFrame, profiles: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach cleaned profile codes to rows by ``user_id`` (one-to-one per user)."""
-    return log.join(profiles, "user_id", how)
-
-
 def attach_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Left join: every pair keeps its row, profile codes null when unknown."""
     return pairs.join(profiles.select("user_id", "age_range", "gender"), "user_id", "left")

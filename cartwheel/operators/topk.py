@@ -54,8 +54,3 @@ def first_rows(df: DataFrame, n: int, order_by: list) -> DataFrame:
     """The first n rows in a stated order, numbered ``pos`` from 1."""
     top = df.orderBy(*order_by).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias("pos"), *df.columns)
-
-
-def sort_by(df: DataFrame, *columns: str) -> DataFrame:
-    """Ascending sort of a (bounded) report."""
-    return df.orderBy(*columns)

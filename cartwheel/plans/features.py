@@ -9,11 +9,9 @@ in ``row_id`` order, across users, as the model input expects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cartwheel.functions.codes import cast_codes
 from cartwheel.operators.activity import attach_activity, pair_activity
 from cartwheel.operators.fill import forward_fill
 from cartwheel.operators.profiles import attach_profiles, clean_profiles
@@ -22,7 +20,7 @@ from cartwheel.plans.sale_day import PROFILES_CTE
 from cartwheel.plans.activity import PAIR_ACTIVITY_SQL
 from cartwheel.schemas import FEATURES, TRAIN_PAIRS, USER_INFO, USER_LOG
 from cartwheel.sources import tables
-from cartwheel.sources.files import read_csv, read_csv_inferred, read_csv_numbered
+from cartwheel.sources.files import read_csv_inferred, read_export
 from cartwheel.sources.sinks import write_csv
 
 PAIR_COLUMNS = ["row_id", "user_id", "merchant_id"]
@@ -70,6 +68,31 @@ def test_pair_features(spark: SparkSession, folder: str) -> DataFrame:
                          tables.user_log(spark, folder))
 
 
+def feature_drift(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    """For each feature, how often it is missing in either table and how far its values differ.
+
+    ``distance`` is the greatest difference between the shares of the two tables'
+    known values that are at most some value; null if a table has no known value.
+    """
+    sides = [df.select(F.lit(i).alias("side"), *[F.col(c).cast("bigint").alias(c) for c in FEATURES]) for i, df in enumerate((labelled, unlabelled))]
+    tall = sides[0].union(sides[1]).unpivot("side", FEATURES, "feature", "value")
+    counts = tall.groupBy("feature", "value").agg(F.count_if(F.col("side") == 0).alias("a"), F.count_if(F.col("side") == 1).alias("b"))
+    # One row for each different value of a count: few even where the counts add up to a huge log.
+    so_far, known = Window.partitionBy("feature").orderBy("value"), F.col("value").isNotNull()
+    sums = counts.withColumns({f"{c}_{w}": F.sum(F.when(known, F.col(c))).over(o) for c in "ab" for w, o in (("so_far", so_far), ("known", Window.partitionBy("feature")))})
+    gap = F.abs(F.col("a_so_far") / F.nullif("a_known", F.lit(0)) - F.col("b_so_far") / F.nullif("b_known", F.lit(0)))
+    missing = lambda c: (F.sum(F.when(~known, F.col(c)).otherwise(0)) / F.nullif(F.sum(c), F.lit(0)))
+    found = sums.groupBy("feature").agg(missing("a").alias("train_missing"), missing("b").alias("test_missing"), F.max(F.when(known, gap)).alias("distance"))
+    # All features have a row, also if both tables are empty.
+    return labelled.sparkSession.createDataFrame([(c,) for c in FEATURES], "feature string").join(found, "feature", "left")
+
+
+def pair_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the pairs to be scored resemble those that the model learns from, feature by feature."""
+    unlabelled = pair_features(tables.test_pairs(spark, folder), tables.user_info(spark, folder), tables.user_log(spark, folder), order_by=None)
+    return feature_drift(pair_features_unfilled(spark, folder), unlabelled)
+
+
 FEATURE_TABLE_COLUMNS = PAIR_COLUMNS + ["label"] + FEATURES
 
 
@@ -96,14 +119,9 @@ def pair_features_from_exports(spark: SparkSession, pairs_csv: str, profiles_csv
     """
     out = report_dir(spark, "pair_features_from_exports", out_dir)
 
-    def declared(schema: T.StructType, leave_out: str | None, codes: list[str]) -> T.StructType:
-        return T.StructType([T.StructField(f.name, T.StringType() if f.name in codes else f.dataType)
-                             for f in schema if f.name != leave_out])
-
-    pair_codes, profile_codes, log_codes = ["label"], ["age_range", "gender"], ["time_stamp", "action_type"]
-    pairs = cast_codes(read_csv_numbered(spark, pairs_csv, declared(TRAIN_PAIRS, "row_id", pair_codes)), pair_codes)
-    profiles = cast_codes(read_csv(spark, profiles_csv, declared(USER_INFO, None, profile_codes)), profile_codes)
-    log = cast_codes(read_csv(spark, log_csv, declared(USER_LOG, "received_at", log_codes)), log_codes)
+    pairs = read_export(spark, pairs_csv, TRAIN_PAIRS, ["label"], without="row_id", numbered=True)
+    profiles = read_export(spark, profiles_csv, USER_INFO, ["age_range", "gender"])
+    log = read_export(spark, log_csv, USER_LOG, ["time_stamp", "action_type"], without="received_at")
     filled = pair_features(pairs.withColumnRenamed("position", "row_id"), profiles, log)
     result = store(filled.withColumnRenamed("row_id", "position"), f"{out}/table")
     write_csv(result.orderBy("position"), f"{out}/csv")
@@ -132,3 +150,16 @@ FROM j
 PAIR_FEATURES_UNFILLED_SQL = _features_sql("train_pairs", ", j.label", fill=False)
 PAIR_FEATURE_TABLE_SQL = _features_sql("train_pairs", ", j.label", fill=True)
 TEST_PAIR_FEATURES_SQL = _features_sql("test_pairs", "", fill=True)
+
+_DRIFT_COLUMNS = ", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in FEATURES)
+PAIR_FEATURE_DRIFT_SQL = f"""
+WITH f AS (SELECT 'a' AS side, {_DRIFT_COLUMNS} FROM ({PAIR_FEATURES_UNFILLED_SQL.strip()}) x
+           UNION ALL SELECT 'b', {_DRIFT_COLUMNS} FROM ({_features_sql("test_pairs", "", fill=False).strip()}) y),
+t AS (FROM f UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(FEATURES)}))),
+v AS (SELECT DISTINCT feature, value FROM t WHERE value IS NOT NULL),
+d AS (SELECT v.feature, avg(CASE WHEN side = 'a' THEN CAST(t.value <= v.value AS INTEGER) END) AS a, avg(CASE WHEN side = 'b' THEN CAST(t.value <= v.value AS INTEGER) END) AS b
+      FROM v JOIN t ON t.feature = v.feature AND t.value IS NOT NULL GROUP BY v.feature, v.value),
+m AS (SELECT feature, avg(CASE WHEN side = 'a' THEN CAST(value IS NULL AS INTEGER) END) AS train_missing,
+             avg(CASE WHEN side = 'b' THEN CAST(value IS NULL AS INTEGER) END) AS test_missing FROM t GROUP BY feature)
+SELECT m.feature, train_missing, test_missing, max(abs(a - b)) AS distance FROM m LEFT JOIN d ON d.feature = m.feature GROUP BY ALL
+"""

@@ -59,6 +59,13 @@ TEST_PAIRS = T.StructType([
 
 SKIP_USERS = T.StructType([T.StructField("user_id", T.LongType())])
 
+ITEM_PRICES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("valid_from", T.IntegerType()),
+    T.StructField("price_cents", T.LongType()),
+])
+
 LOG_LINES = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -85,6 +92,7 @@ TABLES = {
     "test_pairs": TEST_PAIRS,
     "skip_users": SKIP_USERS,
     "log_lines": LOG_LINES,
+    "item_prices": ITEM_PRICES,
 }
 
 # The ten model features, in vector order.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.functions.codes import cast_codes
 from cartwheel.operators.topk import number_rows
 
 
@@ -24,12 +25,26 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 def read_csv_numbered(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """``read_csv`` with ``position``, the number of each data line from 1; files follow each other in name order."""
-    rows = read_csv(spark, path, schema)
+    return in_file_order(read_csv(spark, path, schema))
+
+
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """Rows just read from files with ``position``, numbered from 1 through all files in name order."""
     placed = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
                          F.monotonically_increasing_id().alias("_line"))
     return number_rows(placed, "_file", "_block", "_line").select("position", *rows.columns)
 
 
+def read_export(spark: SparkSession, path: str, table: T.StructType, codes: list[str], without: str | None = None,
+                numbered: bool = False) -> DataFrame:
+    """A table's CSV export, typed like the table; ``codes`` may be written as ``3.0``.
+
+    ``without`` names a column that the export lacks.
+    """
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in codes else f.dataType) for f in table if f.name != without])
+    return cast_codes((read_csv_numbered if numbered else read_csv)(spark, path, schema), codes)
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header and types inferred from the values (one extra scan)."""
     return spark.read.csv(path, header=True, inferSchema=True)
@@ -40,6 +55,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_tuples(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """``position`` and the two whole numbers of each ``(key,value)`` line, in line order through all files."""
+    parts = F.split(F.btrim("value", F.lit("()")), ",")
+    return in_file_order(read_lines(spark, path)).select(
+        "position", parts[0].cast("bigint").alias(key), parts[1].cast("bigint").alias(value))
+
+
 def read_key_list(spark: SparkSession, path: str, column: str = "user_id") -> DataFrame:
     """A headerless list of ids, one per line, as a set of distinct non-null ids.
 

@@ -14,7 +14,7 @@ from cartwheel.functions.codes import format_tuple
 
 def write_tuples(df: DataFrame, path: str, key: str, value: str) -> None:
     """Write ``(key,value)`` lines, one part file per partition."""
-    df.select(format_tuple(F.col(key), F.col(value)).alias("value")).write.mode("overwrite").text(path)
+    df.select(format_tuple(df, key, value).alias("value")).write.mode("overwrite").text(path)
 
 
 def write_ranked_file(df: DataFrame, path: str, key: str, value: str, order_by: str | Column) -> None:
@@ -23,7 +23,7 @@ def write_ranked_file(df: DataFrame, path: str, key: str, value: str, order_by:
     For bounded results only (a top-k report): all rows go to one task.
     """
     (df.select(F.col(order_by) if isinstance(order_by, str) else order_by,
-               format_tuple(F.col(key), F.col(value)).alias("value"))
+               format_tuple(df, key, value).alias("value"))
        .repartition(1)
        .sortWithinPartitions(order_by if isinstance(order_by, str) else order_by)
        .select("value")

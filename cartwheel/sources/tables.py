@@ -49,5 +49,9 @@ def skip_users(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "skip_users")
 
 
+def item_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return load_table(spark, folder, "item_prices")
+
+
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "log_lines")

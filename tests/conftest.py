@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLE_NAMES = ["user_log", "user_info", "train_pairs", "test_pairs", "skip_users", "log_lines"]
+TABLE_NAMES = ["user_log", "user_info", "train_pairs", "test_pairs", "skip_users", "log_lines", "item_prices"]
 
 
 def data_root() -> str:
