@@ -18,6 +18,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,11 +67,6 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return scored.withColumn("p1", vector_to_array("probability")[1])
 
 
-def accuracy_of(scored: DataFrame) -> DataFrame:
-    """Share of scored rows whose predicted class equals the label."""
-    return scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
-
-
 def area_under_roc(scored: DataFrame) -> float:
     """Exact area under the ROC curve of the probability of label 1 (no binning)."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
@@ -103,40 +99,51 @@ def repeat_buyer_forest_evaluation(spark: SparkSession, folder: str, seed: int =
     The fitted model is saved under ``<out>/model`` for scoring.
     """
     out = report_dir(spark, "repeat_buyer_forest", out_dir)
+    state = input_state(spark, folder)
     data = stored_model_input(spark, folder, out)
     train, test = train_test_split(data, seed=seed)
     model = fit_forest(train, num_trees, seed)
-    save_forest(spark, model, f"{out}/model", folder, seed, num_trees)
+    save_forest(spark, model, f"{out}/model", folder, seed, num_trees, state)
     m = metrics(predict(model, test))
     row = (train.count(), m["test_rows"], num_trees, m["accuracy"], m["auc"], m["majority_rate"])
     return spark.createDataFrame(
         [row], "train_rows long, test_rows long, num_trees int, accuracy double, auc double, majority_rate double")
 
 
-FORESTS_SCHEMA = "folder string, seed int, num_trees int, path string, saved_at timestamp"
+FORESTS_SCHEMA = "folder string, seed int, num_trees int, path string, input string, saved_at timestamp"
+
+
+def input_state(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of the files that a forest is fitted on; no file is opened."""
+    files = spark.read.format("binaryFile").load([tables.table_path(folder, name) for name in ("train_pairs", "user_info", "user_log")])
+    return str(files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0])
 
 
-def save_forest(spark: SparkSession, model: PipelineModel, path: str, folder: str, seed: int, num_trees: int) -> None:
-    """Save a fitted forest and note where, so that scoring and importances use the same one."""
+def save_forest(spark: SparkSession, model: PipelineModel, path: str, folder: str, seed: int, num_trees: int, state: str) -> None:
+    """Save a fitted forest and note where, so that scoring and importances use the same one.
+
+    ``state`` is the ``input_state`` from before the fit.
+    """
     model.save(path)
-    (spark.createDataFrame([(folder, seed, num_trees, path)], "folder string, seed int, num_trees int, path string")
+    (spark.createDataFrame([(folder, seed, num_trees, path, state)], "folder string, seed int, num_trees int, path string, input string")
      .withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(scratch.work_dir(spark, "forests")))
 
 
 def forest_for(spark: SparkSession, folder: str, seed: int = 42, num_trees: int = 200,
                model_dir: str | None = None) -> PipelineModel:
-    """The forest at ``model_dir``, by default the one last saved for this folder; if there is none, it is fitted and saved."""
+    """The forest at ``model_dir``, by default the one last saved for the folder's present files; if there is none, it is fitted and saved."""
     if model_dir:
         return PipelineModel.load(model_dir)
-    saved = (scratch.read_if_written(spark, scratch.work_dir(spark, "forests"), FORESTS_SCHEMA)
-             .where((F.col("folder") == folder) & (F.col("seed") == seed) & (F.col("num_trees") == num_trees))
+    state = input_state(spark, folder)
+    saved = (scratch.read_if_written(spark, scratch.work_dir(spark, "forests"), FORESTS_SCHEMA, declared=True)
+             .where((F.col("folder") == folder) & (F.col("seed") == seed) & (F.col("num_trees") == num_trees) & (F.col("input") == state))
              .agg(F.max_by("path", "saved_at")).first()[0])
     if saved:
         return PipelineModel.load(saved)
     out = scratch.fresh_dir(spark, "models")
     train, _ = train_test_split(stored_model_input(spark, folder, out), seed=seed)
     model = fit_forest(train, num_trees, seed)
-    save_forest(spark, model, f"{out}/model", folder, seed, num_trees)
+    save_forest(spark, model, f"{out}/model", folder, seed, num_trees, state)
     return model
 
 
@@ -169,6 +176,28 @@ def score_test_pairs(spark: SparkSession, folder: str, seed: int = 42, num_trees
     return result
 
 
+def calibrate(scored: DataFrame, scores: DataFrame) -> DataFrame:
+    """``scores`` with ``calibrated``, the rate at which pairs of such a ``probability`` really return.
+
+    It never falls as the probability rises, and is fitted to ``label`` and ``p1`` of
+    ``scored``, rows that the forest has not learned from.  Without such rows it is the
+    probability itself.  Only the steps of the fitted curve reach the driver.
+    """
+    points = scored.groupBy(F.col("p1").alias("probability")).agg(F.avg(F.col("label").cast("double")).alias("rate"), F.count(F.lit(1)).cast("double").alias("n"))
+    points = store(points, scratch.fresh_dir(scored.sparkSession, "calibration"))
+    if points.isEmpty():
+        return scores.withColumn("calibrated", F.col("probability"))
+    curve = IsotonicRegression(featuresCol="probability", labelCol="rate", weightCol="n", predictionCol="calibrated").fit(points)
+    return curve.transform(scores)
+
+
+def calibrated_repeat_probabilities(spark: SparkSession, folder: str, seed: int = 42, model_dir: str | None = None) -> DataFrame:
+    """The scores of the unlabelled pairs as probabilities that match how often such customers return."""
+    model = forest_for(spark, folder, seed, model_dir=model_dir)
+    _, test = train_test_split(model_input(labelled_features(spark, folder)), seed=seed)
+    return calibrate(predict(model, test), score_test_pairs(spark, folder, seed, model_dir=model_dir))
+
+
 def returning_customers(scores: DataFrame) -> DataFrame:
     """Merchants ranked by the returning customers that scored pairs let expect.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +60,38 @@ def test_cross_validation_folds_cover_input(spark, tmp_out):
     for r in folds:
         for m in ("accuracy", "majority_rate"):
             assert 0.0 <= r[m] <= 1.0
+
+
+def best_steps(points: list[tuple[float, int]]) -> dict[float, float]:
+    """The rising function closest to the labels: at each place, the greatest over starts of the least mean up to an end."""
+    places = sorted({p for p, _ in points})
+    mean = lambda low, high: (lambda v: sum(v) / len(v))([label for p, label in points if low <= p <= high])
+    return {x: max(min(mean(low, high) for high in places if high >= x) for low in places if low <= x) for x in places}
+
+
+def test_calibration_is_the_closest_rising_function(spark):
+    points = [(p / 20, int((p * 7 + i) % 20 < p)) for p in range(2, 19) for i in range(1 + p % 3)]
+    places = [0.0, *sorted({p for p, _ in points}), 0.333, 1.0]
+    scores = spark.createDataFrame([(i, p) for i, p in enumerate(places)], "row_id long, probability double")
+    got = {r.probability: r.calibrated for r in mo.calibrate(spark.createDataFrame(points, "p1 double, label int"), scores).collect()}
+    want = best_steps(points)
+    assert all(abs(got[p] - want[p]) < 1e-9 for p in want)
+    assert got[0.0] == got[min(want)] and got[1.0] == got[max(want)] and got[0.3] <= got[0.333] <= got[0.35]
+    none = mo.calibrate(spark.createDataFrame([], "p1 double, label int"), scores)
+    assert all(r.calibrated == r.probability for r in none.collect())
+
+
+def test_changed_input_gets_a_new_forest(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    shutil.copytree(sf_dir("sf0.001"), folder)
+    importances = lambda: mo.feature_importances(spark, mo.forest_for(spark, folder, num_trees=3)).collect()
+    first = importances()
+    saved = lambda: spark.read.parquet(mo.scratch.work_dir(spark, "forests")).where(F.col("folder") == folder).count()
+    assert importances() == first and saved() == 1
+    shutil.copy(f"{sf_dir('sf0.01')}/train_pairs.parquet", f"{folder}/train_pairs.parquet")
+    assert importances() != first and saved() == 2
+
+
+def test_model_comparison_uses_one_split(spark, tmp_out):
+    rows = mo.repeat_buyer_model_comparison(spark, sf_dir("sf0.001"), out_dir=tmp_out).collect()
+    assert {r.model for r in rows} == set(mo.candidate_models()) and len({(r.train_rows, r.test_rows, r.majority_rate) for r in rows}) == 1
