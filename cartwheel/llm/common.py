@@ -36,6 +36,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; much faster on long arrays than numpy's own function, which hashes them first."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]] if len(values) else values
+
+
 def split_words(text: str | None, lower: bool = False) -> list[bytes]:
     """The UTF-8 words of a text; bytes split on exactly the six ASCII space characters."""
     raw = (text or "").encode("utf-8", "replace")

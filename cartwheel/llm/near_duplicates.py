@@ -12,6 +12,7 @@ with a probability below one in ten million.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.common import components, gram_hashes, mix, split_words, store, text_or_empty, word_hashes
+from cartwheel.llm.common import components, distinct, gram_hashes, mix, split_words, store, text_or_empty, word_hashes
 
 BANDS, ROWS = 32, 4
 
@@ -31,7 +32,7 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     shingle; a text without words has none.
     """
     hashes = word_hashes(split_words(text, lower=True))
-    return np.unique(gram_hashes(hashes, min(size, len(hashes)))) if len(hashes) else hashes
+    return distinct(gram_hashes(hashes, min(size, len(hashes)))) if len(hashes) else hashes
 
 
 def signature(values: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
@@ -88,7 +89,10 @@ def _pairs_by_rare_shingles(apart: DataFrame, sets: DataFrame, percent: int) ->
 
     With shingles ordered from rare to common, two similar sets have their first
     common shingle early in both: what follows it must be enough for the
-    similarity.  So only the rare shingles of a set are looked up.
+    similarity.  So only the rare shingles of a set are looked up, and fewer of
+    the smaller set's, which must be matched almost whole.  Sets are looked up
+    only among those of similar size.  A family of texts that share a template,
+    but not enough of it for a link, thereby forms no pairs.
     """
     held = store(apart.join(sets, "id").select("id", "n", "part", "outside", F.explode("members").alias("shingle")), "shingles")
     spread = held.groupBy("shingle").agg(F.count("*").alias("texts"))
@@ -96,12 +100,22 @@ def _pairs_by_rare_shingles(apart: DataFrame, sets: DataFrame, percent: int) ->
                .agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("all"))
                .select("id", "n", "part", "outside", F.posexplode(F.slice("all", 1, (F.col("n") * (100 - percent) / 100).cast("int") + 1)).alias("at", "one"))
                .where("one.texts > 1"))
-    early = store(ordered.select("id", "n", "part", "outside", "at", "one.shingle"), "early")
-    a, b = ([F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "part", "at")] for side in "ab")
-    after = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    return (early.where("outside").select("shingle", *a).join(early.select("shingle", *b), "shingle")
-            .where((F.col("part_a") != F.col("part_b")) & (after * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent))
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    # Sizes that allow a link are at most one class apart; the margin covers rounding.
+    size_class = F.floor(F.log("n") / (math.log(100 / percent) + 1e-6))
+    early = store(ordered.select("id", "n", "part", "outside", "at", "one.shingle", size_class.alias("class")), "early")
+    smaller = (early.where((F.col("n") - F.col("at")) * (100 + percent) >= F.col("n") * 2 * percent)
+               .withColumn("class", F.explode(F.array(F.col("class"), F.col("class") + 1))))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("shingle", "class", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "n", "part", "at")))
+
+    def pairs(small: DataFrame, large: DataFrame) -> DataFrame:
+        after = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+        return (side(small, "a").join(side(large, "b"), ["shingle", "class"])
+                .where((F.col("part_a") != F.col("part_b")) & (F.col("n_a") <= F.col("n_b")) & (after * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent))
+                .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+
+    return pairs(smaller.where("outside"), early).union(pairs(smaller.where("NOT outside"), early.where("outside")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
