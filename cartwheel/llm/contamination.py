@@ -23,8 +23,8 @@ PASSAGE, STEP = 64, 32
 #: Words in more than this share of the passages carry no weight, but for the rarest of each item.
 COMMON, RAREST = 0.02, 5
 LATENT, MIXTURES, SEED = 32, 256, 7
-#: Trial plantings of each item, texts they are planted in, and the share of the lowest cosine found that a passage needs.
-TRIALS, SURROUNDINGS, MARGIN = 12, 200, 0.85
+#: Trial changes of each item, and the share of the lowest projection found that a passage needs.
+TRIALS, MARGIN = 12, 0.85
 #: Passages compared with the items at once, few enough for a processor's cache, and words cut into passages at once (a longer text by itself).
 BLOCK, WORDS = 128, 1 << 18
 EDGES = b"\"'.,;:!?()[]{}<>*#%&$|-_~"
@@ -99,16 +99,15 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             at = until
 
 
-def _least_cosine(words: np.ndarray, vector: np.ndarray, weight: np.ndarray, basis: np.ndarray, around: list[np.ndarray], share: float, random: np.random.Generator) -> float:
-    """The lowest latent cosine between an item and passages that hold it with as many words changed as ``share`` allows.
+def _least_projection(words: np.ndarray, vector: np.ndarray, weight: np.ndarray, basis: np.ndarray, share: float, random: np.random.Generator) -> float:
+    """The lowest projection onto an item's latent direction of passages that hold it with as many words changed as ``share`` allows.
 
-    The item begins anywhere in a passage; of the passages it touches, the closest counts.
+    The item begins anywhere in a passage; of the passages it touches, the closest counts.  Other
+    words lengthen a passage's vector but hardly move its projection, so the text around does not matter.
     """
-    lowest = 1.0
+    lowest = np.inf
     for trial in range(TRIALS):
         text = np.full(len(words) + 2 * PASSAGE, -1)
-        if around:
-            text[:PASSAGE], text[-PASSAGE:] = (np.resize(around[i], PASSAGE) for i in random.integers(len(around), size=2))
         planted = words.copy()
         if trial:  # the first trial is verbatim
             planted[random.permutation(len(words))[: int((1 - share) * len(words))]] = -1
@@ -117,9 +116,9 @@ def _least_cosine(words: np.ndarray, vector: np.ndarray, weight: np.ndarray, bas
         for first in range(int(random.integers(STEP)), len(text) - PASSAGE + 1, STEP):
             held = text[first : first + PASSAGE]
             held = np.unique(held[held >= 0])
-            row = weight[held].astype(np.float32) @ basis[held]
-            best = max(best, float(row @ vector) / max(float(np.linalg.norm(row)), 1e-30))
-        lowest = min(lowest, best)
+            best = max(best, float(weight[held].astype(np.float32) @ basis[held] @ vector))
+        # Where only words without weight are left, the cosine alone decides.
+        lowest = min(lowest, best or np.inf)
     return lowest
 
 
@@ -130,9 +129,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     Returns the id and ``items``, a sorted array of item ids, for every row; the
     array is empty for null, empty and clean texts.  An item counts if ``share``
     of its words, and half of its last quarter, stand in order near a passage
-    whose latent cosine with the item is at least ``closeness``, or less for an
-    item that trial plantings show to come out lower.  Items without
-    an id or words are ignored.  The benchmark is held in memory; the texts are not.
+    whose latent cosine with the item is at least ``closeness``, or that reaches
+    as far in the item's direction as a changed copy of it does, whatever else
+    the passage holds.  Items without an id or words are ignored.  The benchmark is held in memory; the texts are not.
     """
     items = [(r[0], clean_words(r[1])) for r in benchmark.select(item_col, item_text_col).dropna().collect()]
     items = [(i, w) for i, w in items if w]
@@ -189,11 +188,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     basis = np.linalg.qr(np.hstack([found / max(np.abs(found).max(), 1e-30), own / max(np.abs(own).max(), 1e-30)]))[0].astype(np.float32)
     latent = np.array([weight[words].astype(np.float32) @ basis[words] for words in map(np.unique, wanted)])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-30)
-    # Picked by hash, so that the same texts set the thresholds in every run.
-    begins = numbered.where(F.length("words") >= 4 * PASSAGE).select(F.substring("words", 1, 4 * PASSAGE).alias("words"))
-    around = [np.frombuffer(r[0], np.int32) for r in begins.orderBy(F.xxhash64("words"), "words").limit(SURROUNDINGS).collect()]
-    least = np.array([_least_cosine(words, vector, weight, basis, around, share, random) for words, vector in zip(wanted, latent)], np.float32)
-    least = np.minimum(closeness, MARGIN * least)
+    least = np.array([MARGIN * _least_projection(words, vector, weight, basis, share, random) for words, vector in zip(wanted, latent)], np.float32)
 
     wanted = [words.tolist() for words in wanted]
     weighted = weight.astype(np.float32)[:, None] * basis
@@ -209,7 +204,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
             for at, terms_here, holds_here in held.blocks():
                 rows = holds_here @ weighted[terms_here]
                 length = np.linalg.norm(rows, axis=1, keepdims=True)
-                near = (rows @ latent.T >= least * length) & (length > 0)
+                reach = rows @ latent.T
+                near = ((reach >= closeness * length) | (reach >= least)) & (length > 0)
                 for i, n in zip(*(x.tolist() for x in np.nonzero(near))):
                     text, first, size = held.text[at + i], held.first[at + i], len(wanted[n])
                     begin, end = held.start[text], held.start[text + 1]
