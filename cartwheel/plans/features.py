@@ -31,7 +31,7 @@ def pair_features(pairs: DataFrame, user_info: DataFrame, log: DataFrame, order_
     """Pair columns plus the ten features; forward-filled by ``order_by`` unless it is None."""
     keep = [c for c in pairs.columns if c in PAIR_COLUMNS + ["label"]]
     wanted = pairs.select("user_id", F.col("merchant_id").alias("seller_id")).distinct()
-    activity = pair_activity(log.join(wanted, ["user_id", "seller_id"], "left_semi"))
+    activity = pair_activity(log.join(wanted, ["user_id", "seller_id"], "left_semi"), log_rows=log.count())
     joined = attach_activity(attach_profiles(pairs.select(*keep), clean_profiles(user_info)), activity)
     if order_by is not None:
         joined = forward_fill(joined, FEATURES, order_by)
