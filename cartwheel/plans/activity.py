@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.codes import day_date
-from cartwheel.operators.activity import pair_activity
+from cartwheel.operators.activity import added_facts, fact, pair_activity
 from cartwheel.operators.aggregates import count_by
 from cartwheel.operators.filters import engagements
 from cartwheel.operators.topk import top_k_per_group
@@ -43,19 +43,22 @@ GROUP BY user_id, seller_id
 
 def user_features(spark: SparkSession, folder: str, day: int = SALE_DAY) -> DataFrame:
     """Behaviour features of each user over the season; counts are 0, never null."""
-    log = tables.user_log(spark, folder)
-    act = F.col("action_type")
-    return (log.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_logs"),
-        F.count_distinct("seller_id").alias("merchants"),
-        F.count_distinct("item_id").alias("items"),
-        F.count_distinct("cat_id").alias("categories"),
-        F.count_distinct("time_stamp").alias("active_days"),
-        F.count_if(act == 0).alias("clicks"),
-        F.count_if(act == 1).alias("carts"),
-        F.count_if(act == 2).alias("purchases"),
-        F.count_if(act == 3).alias("favourites"),
-        F.count_if((act == 2) & (F.col("time_stamp") == day)).alias("sale_day_purchases")))
+    log = tables.user_log(spark, folder).select("user_id", "seller_id", "item_id", "cat_id", "time_stamp", "action_type")
+    once, kind, value = F.lit(1), F.col("kind"), F.col("value")
+    merchant, item, category, active, other_row, sale_row = range(6)
+    row = F.when(F.col("time_stamp") == day, sale_row).otherwise(other_row)
+    facts = added_facts(log, ["user_id"], [fact(merchant, "seller_id", once), fact(item, "item_id", once), fact(category, "cat_id", once),
+                                           fact(active, "time_stamp", once), fact(row, "action_type", once)])
+    distinct = lambda of: F.count_if((kind == of) & value.isNotNull())
+    rows = lambda wanted: F.coalesce(F.sum(F.when(wanted, F.col("n"))), F.lit(0))
+    return facts.groupBy("user_id").agg(
+        rows(kind >= other_row).alias("total_logs"),
+        distinct(merchant).alias("merchants"),
+        distinct(item).alias("items"),
+        distinct(category).alias("categories"),
+        distinct(active).alias("active_days"),
+        *(rows((kind >= other_row) & (value == code)).alias(name) for code, name in enumerate(["clicks", "carts", "purchases", "favourites"])),
+        rows((kind == sale_row) & (value == 2)).alias("sale_day_purchases"))
 
 
 USER_FEATURES_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cartwheel.operators import activity
+from cartwheel.plans.activity import user_features
 from tests.conftest import rows_of
 
 LOG = "user_id long, item_id long, cat_id long, seller_id long, brand_id long, time_stamp int, action_type int, received_at timestamp"
@@ -17,7 +18,7 @@ def test_no_task_counts_more_rows_in_a_larger_log(spark, tmp_path, monkeypatch):
                                            "1111 AS time_stamp", "int(id % 4) AS action_type", "timestamp_seconds(id) AS received_at")
         log.coalesce(1).write.parquet(str(tmp_path / str(rows) / "user_log.parquet"))
         stored = spark.read.parquet(str(tmp_path / str(rows) / "user_log.parquet"))
-        for counted in (activity.pair_activity(stored),):
+        for counted in (activity.pair_activity(stored), user_features(spark, str(tmp_path / str(rows)))):
             parts = counted.select("total_logs", F.spark_partition_id().alias("part")).groupBy("part").agg(F.sum("total_logs").alias("rows")).collect()
             assert sum(p.rows for p in parts) == rows and max(p.rows for p in parts) < 1_000
 
