@@ -58,4 +58,5 @@ def segmented(buyers: DataFrame, k: int = 5, starts: int = 8, seed: int = 1) ->
 
 def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Divide the season's buyers into five groups by their ten behaviour counts."""
-    return segmented(user_features(spark, folder).where("purchases > 0"))
+    # Stored, as the counts are read once to form the segments and once to assign them.
+    return segmented(store(user_features(spark, folder).where("purchases > 0"), scratch.fresh_dir(spark, "buyers")))
