@@ -1,9 +1,9 @@
 """Keep the per-pair activity table current by merging each day's arrivals.
 
 The stored table holds additive facts: how many rows of a ``(user_id, seller_id)`` pair
-had a given item, category, day or action.  An arrival date adds the facts of the pairs it
-touches and leaves all others alone.  Facts of several dates add up, so distinct counts stay
-exact although a value may arrive on many dates.  ``sources.deliveries`` keeps the record of
+had a given item, category, day and action together.  An arrival date adds the facts of the
+pairs it touches and leaves all others alone.  Facts of several dates add up, so distinct
+counts stay exact although a value may arrive on many dates.  ``sources.deliveries`` keeps the record of
 merged dates and gathers small deliveries into larger ones; a date that is merged already is
 skipped, and a stop at any point loses and repeats nothing.
 """
@@ -17,26 +17,22 @@ from pyspark.sql import functions as F
 
 from cartwheel import scratch
 from cartwheel.functions.codes import utc_date
+from cartwheel.operators.activity import PAIR, pair_activity
 from cartwheel.plans.log_store import arrival_dates, arrived_between
 from cartwheel.sources import deliveries, tables
 
-PAIR = ["user_id", "seller_id"]
-FACT = [*PAIR, "kind", "value"]
-FACTS = "user_id long, seller_id long, kind string, value long, n long"
+FACT = [*PAIR, "item_id", "cat_id", "time_stamp", "action_type"]
+FACTS = "user_id long, seller_id long, item_id long, cat_id long, time_stamp int, action_type int, n long"
 
 
-def added(facts: DataFrame, *more: str) -> DataFrame:
+def added(facts: DataFrame) -> DataFrame:
     """The facts with their counts added up."""
-    return facts.groupBy(*FACT, *more).agg(F.sum("n").alias("n"))
+    return facts.groupBy(*FACT).agg(F.sum("n").alias("n"))
 
 
 def pair_facts(rows: DataFrame) -> DataFrame:
-    """``batch`` (the arrival date) and the facts of the rows; each pair also has one fact of its own, so that it exists."""
-    with_item = F.col("item_id").isNotNull().cast("long")
-    fact = lambda kind, value, n=F.lit(1).cast("long"): F.struct(F.lit(kind).alias("kind"), value.cast("long").alias("value"), n.alias("n"))
-    kinds = F.array(fact("pair", F.lit(0)), fact("item", F.col("item_id")), fact("cat", F.col("cat_id")), fact("day", F.col("time_stamp")),
-                    fact("action", F.col("action_type"), with_item))
-    return added(rows.select(*PAIR, utc_date("received_at").cast("string").alias("batch"), F.inline(kinds)).where("value IS NOT NULL"), "batch")
+    """``batch`` (the arrival date) and one fact for each row; equal ones are added up when deliveries are merged."""
+    return rows.select(*FACT, F.lit(1).cast("long").alias("n"), utc_date("received_at").cast("string").alias("batch"))
 
 
 def merge_arrivals(spark: SparkSession, log: DataFrame, store_dir: str, days: list[date] | None = None, together: int = 64) -> list[date]:
@@ -58,14 +54,7 @@ def merge_arrivals(spark: SparkSession, log: DataFrame, store_dir: str, days: li
 
 def current_activity(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored table as the pair activity report (``user_merchant_activity`` columns)."""
-    facts = added(deliveries.stored(spark, store_dir, FACTS))
-    of = lambda kind: F.col("kind") == kind
-    distinct = lambda kind: F.nullif(F.count_if(of(kind)), F.lit(0))
-    rows = lambda wanted: F.coalesce(F.sum(F.when(wanted, F.col("n"))), F.lit(0))
-    return facts.groupBy(*PAIR).agg(
-        rows(of("item")).alias("total_logs"), distinct("item").alias("unique_item_ids"), distinct("cat").alias("categories"), distinct("day").alias("browse_days"),
-        *(F.when(F.count_if(of("action")) > 0, rows(of("action") & (F.col("value") == a))).alias(name)
-          for a, name in enumerate(["one_clicks", "shopping_carts", "purchase_times", "favourite_times"])))
+    return pair_activity(deliveries.stored(spark, store_dir, FACTS), count="n")
 
 
 def pair_activity_upsert(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
