@@ -26,8 +26,8 @@ from cartwheel.llm.common import store, text_or_empty
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: How ids are stored.
 TOKEN = np.int32
-#: Characters or tokens aligned at once, and counted pairs that a task holds before it passes them on.
-CHARACTERS, HELD = 1 << 19, 2_000_000
+#: Characters or tokens aligned at once, and counted pairs that a task holds before it sums them up.
+CHARACTERS, HELD = 1 << 17, 500_000
 #: Pairs whose counts every task gets; texts with rarer ones look these up by a join.
 FREQUENT = 1_000_000
 
@@ -101,13 +101,24 @@ def align(ids: tuple[np.ndarray, np.ndarray], sizes: tuple[np.ndarray, np.ndarra
     return Aligned(ids, side, group, ids[a], ids[b], met)
 
 
+def links(found: tuple[list[np.ndarray], list[np.ndarray]], sizes: list[np.ndarray]) -> tuple[Aligned, np.ndarray, np.ndarray, np.ndarray]:
+    """The aligned tokens of several texts, where each text ends among them, and each link's pair, and where each text's links end.
+
+    ``sizes`` holds the bytes of each token of both vocabularies.  A pair is numbered as ``a * len(sizes[1]) + b``.
+    """
+    flat = tuple(np.concatenate(ids).astype(np.int64) for ids in found)
+    aligned = align(flat, tuple(s[i] for s, i in zip(sizes, flat)))
+    # Both tokenizers end each text at the same byte, so the sorted tokens of a text stand together.
+    cuts = np.r_[0, np.cumsum([len(a) + len(b) for a, b in zip(*found)])]
+    return aligned, cuts, aligned.linked_a * len(sizes[1]) + aligned.linked_b, np.searchsorted(aligned.linked_at, cuts)
+
+
 class Aligner:
-    """Aligns batches of texts; ``n_b`` is the size of the second vocabulary, which numbers pairs as ``a * n_b + b``."""
+    """Encodes batches of texts with both tokenizers and aligns their tokens."""
 
     def __init__(self, a: bytes, b: bytes):
         self.tokenizers = ByteTokenizer(a), PieceTokenizer(b)
         self.sizes = [np.array([len(r) for r in t.raw]) for t in self.tokenizers]
-        self.n_b = len(self.tokenizers[1].raw)
         # Decimal ids with what follows them: a token of the same group and side, the other side, the next group, or nothing.
         self.written = [[f"{i}{after}" for i in range(max(map(len, self.sizes)))] for after in (",", "|", ";", "")]
 
@@ -121,17 +132,9 @@ class Aligner:
                 out.append(np.array(ids if same else [], TOKEN))
         return found
 
-    def links(self, found: tuple[list[np.ndarray], list[np.ndarray]]) -> tuple[Aligned, np.ndarray, np.ndarray, np.ndarray]:
-        """The aligned tokens of several texts, where each text ends among them, and each link's pair, and where each text's links end."""
-        flat = tuple(np.concatenate(ids).astype(np.int64) for ids in found)
-        aligned = align(flat, tuple(s[i] for s, i in zip(self.sizes, flat)))
-        # Both tokenizers end each text at the same byte, so the sorted tokens of a text stand together.
-        cuts = np.r_[0, np.cumsum([len(a) + len(b) for a, b in zip(*found)])]
-        return aligned, cuts, aligned.linked_a * self.n_b + aligned.linked_b, np.searchsorted(aligned.linked_at, cuts)
-
     def figures(self, found: tuple[list[np.ndarray], list[np.ndarray]]) -> tuple[pd.DataFrame, np.ndarray]:
         """Figures of each text, and the pairs of all links."""
-        aligned, cuts, pairs, link_cuts = self.links(found)
+        aligned, cuts, pairs, link_cuts = links(found, self.sizes)
         # In writing, each group's tokens of the first side come before those of the second.
         order = np.argsort(aligned.group * 2 + aligned.side, kind="stable")
         group, side = aligned.group[order], aligned.side[order]
@@ -191,8 +194,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: bytes, piece_model: bytes, id_
         aligner, held = Aligner(*files.value), []
 
         def passed_on() -> pd.DataFrame:
-            pairs, times = _tallied(*map(np.concatenate, zip(*held)))
-            held.clear()
+            pairs, times = held.pop()
             return pd.DataFrame({c: [{"pairs": pairs.tobytes(), "times": times.tobytes()}.get(c)] for c in columns})
 
         for batch in batches:
@@ -204,8 +206,11 @@ def align_tokens(docs: DataFrame, byte_tokenizer: bytes, piece_model: bytes, id_
                 yield rows.assign(id=part["id"].to_numpy(), **packed, pairs=None, times=None)[columns]
                 held.append(_tallied(pairs))
                 if sum(len(p) for p, _ in held) > HELD:
-                    yield passed_on()
+                    held[:] = [_tallied(*map(np.concatenate, zip(*held)))]
+                    if len(held[0][0]) > HELD // 2:
+                        yield passed_on()
         if held:
+            held[:] = [_tallied(*map(np.concatenate, zip(*held)))]
             yield passed_on()
 
     def unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -214,22 +219,23 @@ def align_tokens(docs: DataFrame, byte_tokenizer: bytes, piece_model: bytes, id_
                 yield pd.DataFrame({"pair": np.frombuffer(pairs, np.int64), "times": np.frombuffer(times, np.int64)})
 
     stored = store(texts.mapInPandas(encode, schema), "encoded")
-    n_b = len(PieceTokenizer(piece_model).raw)
+    # Tokens are found once; what follows needs only their sizes.
+    sizes = Aligner(byte_tokenizer, piece_model).sizes
     counts = stored.where("pairs IS NOT NULL").select("pairs", "times").mapInPandas(unpacked, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
-    counts = store(counts.withColumn("second", F.col("pair") % n_b), "counts")
+    counts = store(counts.withColumn("second", F.col("pair") % len(sizes[1])), "counts")
     # One row for each id of the second vocabulary at most.
     highest = counts.groupBy("second").agg(F.max("times").alias("highest"))
     counts = counts.join(F.broadcast(highest), "second").select("pair", "times", (F.col("times") == F.col("highest")).alias("best"))
     least, rest = _least_count(counts, frequent)
     common = counts.where(F.col("times") >= least).toPandas().sort_values("pair")
-    table = docs.sparkSession.sparkContext.broadcast((common["pair"].to_numpy(), common["times"].to_numpy(), common["best"].to_numpy()))
+    table = docs.sparkSession.sparkContext.broadcast((sizes, common["pair"].to_numpy(), common["times"].to_numpy(), common["best"].to_numpy()))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner, (known, times, best) = Aligner(*files.value), table.value
+        sizes, known, times, best = table.value
         for batch in batches:
             for block in _blocks(batch["n_a"] + batch["n_b"], CHARACTERS):
                 part = batch.iloc[block]
-                _, _, pairs, cuts = aligner.links(tuple([np.frombuffer(i, TOKEN) for i in part[name]] for name in "ab"))
+                _, _, pairs, cuts = links(tuple([np.frombuffer(i, TOKEN) for i in part[name]] for name in "ab"), sizes)
                 order = np.argsort(pairs)
                 at = np.empty(len(pairs), np.int64)
                 at[order] = np.searchsorted(known, pairs[order])

@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from cartwheel.llm import token_alignment
@@ -71,3 +72,10 @@ def test_rows_without_ids_and_empty_tables(spark, files):
     assert got == [(0, 0, 0, 0, 0), (2, 2, 2, 2, 2), (2, 2, 2, 2, 2)]
     assert token_alignment.align_tokens(df.where("false"), *files).count() == 0
     assert token_alignment.align_tokens(df.where("text IS NULL"), *files).count() == 1
+
+
+def test_linking_needs_only_the_sizes_of_tokens():
+    """So tasks that look up counts load no tokenizer."""
+    found = [np.array([0, 1])], [np.array([1])]
+    _, _, pairs, cuts = token_alignment.links(found, [np.array([1, 2]), np.array([1, 3])])
+    assert pairs.tolist() == [1, 3] and cuts.tolist() == [0, 2]
