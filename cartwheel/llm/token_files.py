@@ -8,8 +8,11 @@ what a filter on the id rules out.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +23,66 @@ from pyspark.sql import functions as F
 from cartwheel.llm.common import store, text_or_empty
 
 STRIPE_BYTES, ROWS_IN_INDEX = 16 << 20, 1000
-#: Texts passed to the tokenizer at once.
-AT_ONCE = 64
+#: Texts encoded at once, and distinct runs and words remembered by a task.
+AT_ONCE, REMEMBERED = 64, 400_000
+#: Unicode's white space.  Byte-level tokens never go on from another character into white space, so a text can be cut there into runs.
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+RUNS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+#: A run of printable ASCII, and the words that a byte-level tokenizer cuts it into.
+PLAIN = re.compile(" ?[!-~]+")
+PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ A-Za-z0-9]+")
+
+
+class _Words(dict):
+    """The packed ids of words in byte-level letters, found by the tokenizer's model when first needed."""
+
+    def __init__(self, tokenizer):
+        self.model = tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = array("i", [t.id for t in self.model.tokenize(word)]).tobytes()
+        return ids
+
+
+class _Runs(dict):
+    """The packed ids of runs of text, put together from those of their words."""
+
+    def __init__(self, tokenizer):
+        self.cut, self.words = tokenizer.pre_tokenizer.pre_tokenize_str, _Words(tokenizer)
+
+    def __missing__(self, run: str) -> bytes:
+        if PLAIN.fullmatch(run):
+            words = [w.replace(" ", "Ġ") for w in PLAIN_WORDS.findall(run)]
+        else:
+            words = [w for w, _ in self.cut(run)]
+        self[run] = ids = b"".join(map(self.words.__getitem__, words))
+        return ids
+
+
+class TextEncoder:
+    """Encodes texts with the tokenizers library, which sees each distinct word once where its settings allow that."""
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, settings = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
+        cut, model = settings["pre_tokenizer"] or {}, settings["model"]
+        self.by_words = (cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut["add_prefix_space"] and model["type"] == "BPE"
+                         and not any((settings["normalizer"], settings["truncation"], settings["padding"], settings["post_processor"], model.get("dropout"))))
+        # Names of added tokens can hold spaces or stand within words, so texts with one are left to the library.
+        names = [re.escape(t["content"]) for t in settings["added_tokens"]]
+        self.named = re.compile("|".join(names) or "(?!)").search
+        self.runs = _Runs(self.tokenizer)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as packed 32-bit integers."""
+        if len(self.runs) > REMEMBERED:
+            self.runs.clear()
+        if len(self.runs.words) > REMEMBERED:
+            self.runs.words.clear()
+        whole = [n for n, text in enumerate(texts) if not self.by_words or self.named(text)]
+        found = {n: array("i", e.ids).tobytes() for n, e in zip(whole, self.tokenizer.encode_batch_fast([texts[n] for n in whole], add_special_tokens=False))}
+        return [found[n] if n in found else b"".join(map(self.runs.__getitem__, RUNS.findall(text))) for n, text in enumerate(texts)]
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: bytes, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -35,14 +96,12 @@ def encode_documents(docs: DataFrame, tokenizer_json: bytes, end_id: int = 0, id
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task has one core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(packed.value.decode())
+        encoder, end = TextEncoder(packed.value.decode()), array("i", [end_id]).tobytes()
         for batch in batches:
             for at in range(0, len(batch), AT_ONCE):
                 part = batch.iloc[at : at + AT_ONCE]
-                encoded = tokenizer.encode_batch_fast(part["text"].tolist(), add_special_tokens=False)
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "tokens": [np.array([*e.ids, end_id], np.int32) for e in encoded]})
+                encoded = encoder.encode(part["text"].tolist())
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "tokens": [np.frombuffer(ids + end, np.int32) for ids in encoded]})
 
     return texts.mapInPandas(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, tokens array<int>")
 
