@@ -23,8 +23,8 @@ PASSAGE, STEP = 64, 32
 #: Words in more than this share of the passages carry no weight, but for the rarest of each item.
 COMMON, RAREST = 0.02, 5
 LATENT, MIXTURES, SEED = 32, 256, 7
-#: Trial changes of each item, and the share of the lowest projection found that a passage needs.
-TRIALS, MARGIN = 12, 0.85
+#: The share of an item's least projection that a passage needs, as added words can move some of the item's out of a passage; less than ``ROUNDING`` is none.
+MARGIN, ROUNDING = 0.85, 1e-6
 #: Passages compared with the items at once, few enough for a processor's cache, and words cut into passages at once (a longer text by itself).
 BLOCK, WORDS = 128, 1 << 18
 EDGES = b"\"'.,;:!?()[]{}<>*#%&$|-_~"
@@ -99,27 +99,23 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             at = until
 
 
-def _least_projection(words: np.ndarray, vector: np.ndarray, weight: np.ndarray, basis: np.ndarray, share: float, random: np.random.Generator) -> float:
-    """The lowest projection onto an item's latent direction of passages that hold it with as many words changed as ``share`` allows.
+def _least_projection(words: np.ndarray, vector: np.ndarray, weight: np.ndarray, basis: np.ndarray, share: float) -> float:
+    """The least projection onto an item's latent direction that is left when as many words are changed as ``share`` allows, whichever they are.
 
     The item begins anywhere in a passage; of the passages it touches, the closest counts.  Other
     words lengthen a passage's vector but hardly move its projection, so the text around does not matter.
     """
-    lowest = np.inf
-    for trial in range(TRIALS):
-        text = np.full(len(words) + 2 * PASSAGE, -1)
-        planted = words.copy()
-        if trial:  # the first trial is verbatim
-            planted[random.permutation(len(words))[: int((1 - share) * len(words))]] = -1
-        text[PASSAGE:-PASSAGE] = planted
+    gain, changed, lowest = weight[words] * (basis[words] @ vector), int((1 - share) * len(words)), np.inf
+    for begin in range(STEP):
         best = 0.0
-        for first in range(int(random.integers(STEP)), len(text) - PASSAGE + 1, STEP):
-            held = text[first : first + PASSAGE]
-            held = np.unique(held[held >= 0])
-            best = max(best, float(weight[held].astype(np.float32) @ basis[held] @ vector))
-        # Where only words without weight are left, the cosine alone decides.
-        lowest = min(lowest, best or np.inf)
-    return lowest
+        for first in range(-begin - STEP, len(words), STEP):
+            at = slice(max(0, first), first + PASSAGE)
+            held = np.sort(gain[at][np.unique(words[at], return_index=True)[1]])
+            # The words that add most are changed.
+            best = max(best, float(held.sum() - held[max(0, len(held) - changed) :].clip(0).sum()))
+        lowest = min(lowest, best)
+    # Where a change can take all words with weight, any one that is left will do; without such words the cosine alone decides.
+    return lowest if lowest > ROUNDING else float(gain[gain > ROUNDING].min(initial=np.inf))
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
@@ -188,7 +184,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     basis = np.linalg.qr(np.hstack([found / max(np.abs(found).max(), 1e-30), own / max(np.abs(own).max(), 1e-30)]))[0].astype(np.float32)
     latent = np.array([weight[words].astype(np.float32) @ basis[words] for words in map(np.unique, wanted)])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-30)
-    least = np.array([MARGIN * _least_projection(words, vector, weight, basis, share, random) for words, vector in zip(wanted, latent)], np.float32)
+    least = np.array([MARGIN * _least_projection(words, vector, weight, basis, share) for words, vector in zip(wanted, latent)], np.float32)
 
     wanted = [words.tolist() for words in wanted]
     weighted = weight.astype(np.float32)[:, None] * basis
