@@ -83,7 +83,7 @@ def test_calibration_is_the_closest_rising_function(spark):
 
 def test_changed_input_gets_a_new_forest(spark, tmp_path):
     folder = str(tmp_path / "tables")
-    shutil.copytree(sf_dir("sf0.001"), folder)
+    shutil.copytree(sf_dir("sf0.001"), folder, copy_function=shutil.copyfile)  # writable, even if the tables are not
     importances = lambda: mo.feature_importances(spark, mo.forest_for(spark, folder, num_trees=3)).collect()
     first = importances()
     saved = lambda: spark.read.parquet(mo.scratch.work_dir(spark, "forests")).where(F.col("folder") == folder).count()
