@@ -23,8 +23,8 @@ from cartwheel.llm.common import store
 #: Vectors that the tree is fitted on, and queries that calibrate it, at most.
 SAMPLE, CALIBRATION = 20_000, 200
 BRANCHES, LEAF_ROWS = 8, 100
-#: Vectors of one leaf compared in one task.
-BLOCK = 4096
+#: Numbers in the vectors of a shelf, about, and queries compared with a leaf at once.
+SHELF, AT_ONCE = 1 << 20, 256
 
 
 @dataclass
@@ -120,37 +120,58 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, recall
     drawn = distinct.where(F.pmod("same", F.lit(1_000_000)) < int(share * 1_000_000)).select("v").limit(SAMPLE * 2).toPandas()
     tree, leaves = fit_tree(_unit(drawn["v"]) if len(drawn) else np.empty((0, 0)), neighbours, recall)
 
-    def place(visits: int):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if len(batch):
-                    found = [tree.visit(row, visits) for row in _unit(batch["v"])]
-                    yield batch.assign(leaf=found)
-        return run
-
-    placed = distinct.select("v", "ids").mapInPandas(place(1), f"v array<double>, ids array<{key}>, leaf array<int>").withColumn("leaf", F.col("leaf")[0])
-    placed = store(placed, "leaves")
-    # Large leaves are dealt to several tasks; the queries of a leaf go to each of them.
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    held = placed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("ids"), F.col("blocks")).cast("int")).select("leaf", "block", "v", "ids")
-    queries = (rows.where("asks").groupBy("same", "v").agg(F.min("id").alias("first")).select("same", "v", "first")
-               .mapInPandas(place(leaves), f"same long, v array<double>, first {key}, leaf array<int>"))
-    asked = queries.select("first", "v", F.explode("leaf").alias("leaf")).join(blocks, "leaf").select(
-        "leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "v", "first")
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(leaf=[tree.visit(row, 1)[0] for row in _unit(batch["v"])])
+
+    placed = store(distinct.select("v", "ids").mapInPandas(place, f"v array<double>, ids array<{key}>, leaf int"), "leaves")
+    # Neighbouring leaves share a shelf and large ones take several.  A query goes once to each shelf that it visits, not once a leaf.
+    # The driver gets one row for each leaf of the tree, whatever the number of vectors.
+    sizes = sorted(placed.groupBy("leaf").count().collect())
+    ends, room = np.cumsum([n for _, n in sizes]), max(1, SHELF // (usual["size"] if usual else 1))
+    shelves = {leaf: (int(end - n) // room, int(end - 1) // room + 1) for (leaf, n), end in zip(sizes, ends)}
+    spans = rows.sparkSession.createDataFrame([(leaf, *span) for leaf, span in shelves.items()], "leaf int, low int, high int")
+    held = placed.join(F.broadcast(spans), "leaf").selectExpr("int(low + pmod(xxhash64(ids), high - low)) AS shelf", "leaf", "v", "ids")
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), AT_ONCE):
+                part, sent = batch.iloc[at : at + AT_ONCE], []
+                for n, row in enumerate(_unit(part["v"])):
+                    visits = {}
+                    for leaf in tree.visit(row, leaves):
+                        for shelf in range(*shelves.get(leaf, (0, 0))):
+                            visits.setdefault(shelf, []).append(leaf)
+                    sent += [(n, shelf, found) for shelf, found in visits.items()]
+                yield part.iloc[[n for n, _, _ in sent]].assign(shelf=[s for _, s, _ in sent], leaves=[found for _, _, found in sent])
+
+    asked = (rows.where("asks").groupBy("same", "v").agg(F.min("id").alias("first")).select("v", "first")
+             .mapInPandas(send, f"v array<double>, first {key}, shelf int, leaves array<int>"))
 
     def compare(asking: pd.DataFrame, here: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(asking) and len(here):
-            there = np.array(here["v"].tolist())
-            lengths = np.sqrt((there * there).sum(1))
-            for first, v in zip(asking["first"], asking["v"]):
-                scores = (there @ v) / (lengths * np.sqrt(v @ v))
-                # The query's own vector may be among them, and scores may tie.
-                least = np.partition(scores, -neighbours - 1)[-neighbours - 1] if len(scores) > neighbours else -np.inf
-                out += [(first, i, scores[n]) for n in np.flatnonzero(scores >= least) for i in here["ids"].iat[n]]
-        return pd.DataFrame(out, columns=["first", "id", "score"])
-
-    near = (asked.groupBy("leaf", "block").cogroup(held.groupBy("leaf", "block")).applyInPandas(compare, f"first {key}, id {key}, score double")
+        if not len(asking) or not len(here):
+            return pd.DataFrame([], columns=["first", "id", "score"])
+        there, query = (np.array(x["v"].tolist()) for x in (here, asking))
+        units, asked_units = _unit(here["v"]), _unit(asking["v"])
+        who = np.repeat(np.arange(len(asking)), asking["leaves"].map(len))
+        visitors = pd.Series(who).groupby(np.concatenate(asking["leaves"].tolist())).indices
+        # The query's own vector may be among them, so one more is kept.  Scores may tie, and a product of matrices can round equal ones differently.
+        best, found, close = np.full((len(asking), neighbours + 1), -np.inf), [np.empty((3, 0))], 1e-12
+        for leaf, rows_here in here.groupby("leaf").indices.items():
+            asks = who[visitors.get(leaf, [])]
+            for at in range(0, len(asks), AT_ONCE):
+                some = asks[at : at + AT_ONCE]
+                scores = asked_units[some] @ units[rows_here].T
+                best[some] = np.partition(np.hstack([best[some], scores]), -neighbours - 1, axis=1)[:, -neighbours - 1 :]
+                i, j = np.nonzero(scores >= best[some, :1] - close)
+                found.append(np.array([some[i], rows_here[j], scores[i, j]]))
+        i, j, scores = np.hstack(found)
+        i, j = (x[scores >= best[i.astype(int), 0] - close].astype(int) for x in (i, j))
+        exact = (query[i] * there[j]).sum(1) / (np.linalg.norm(query[i], axis=1) * np.linalg.norm(there[j], axis=1))
+        return pd.DataFrame({"first": asking["first"].to_numpy()[i], "id": here["ids"].to_numpy()[j], "score": exact}).explode("id")
+
+    near = (asked.groupBy("shelf").cogroup(held.groupBy("shelf")).applyInPandas(compare, f"first {key}, id {key}, score double")
             .selectExpr("*", "row_number() OVER (PARTITION BY first ORDER BY score DESC, id) AS nth").where(F.col("nth") <= neighbours + 1))
     # Every query with this vector has these neighbours, but for itself.
     asking = rows.where("asks").select("id", "same", "v")
