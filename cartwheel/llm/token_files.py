@@ -17,47 +17,51 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.common import store, text_or_empty
+from cartwheel.llm.token_alignment import byte_letters
 
 STRIPE_BYTES, ROWS_IN_INDEX = 16 << 20, 1000
 #: Texts encoded at once, and distinct runs and words remembered by a task.
-AT_ONCE, REMEMBERED = 64, 400_000
+AT_ONCE, REMEMBERED = 512, 400_000
 #: Unicode's white space.  Byte-level tokens never go on from another character into white space, so a text can be cut there into runs.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-#: A run of printable ASCII, and the words that a byte-level tokenizer cuts it into.
-PLAIN = re.compile(" ?[!-~]+")
-PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ A-Za-z0-9]+")
-
-
-class _Words(dict):
-    """The packed ids of words in byte-level letters, found by the tokenizer's model when first needed."""
-
-    def __init__(self, tokenizer):
-        self.model = tokenizer.model
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = array("i", [t.id for t in self.model.tokenize(word)]).tobytes()
-        return ids
+#: Marks where a text is cut.  That can be at every space and line end if none follows other white space.
+CUT, WHITE_BEFORE_CUT = "\0", re.compile(f"[{WHITE}][ \n]")
+#: A run of printable ASCII and common letters behind at most one space or line end, and the words that a byte-level tokenizer cuts it into.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ʯЀ-ҁ"
+PLAIN = re.compile(f"[ \n]?[!-~{LETTERS}]+")
+PLAIN_WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[0-9]+| ?[^ \n0-9{LETTERS}]+|\n")
 
 
 class _Runs(dict):
-    """The packed ids of runs of text, put together from those of their words."""
+    """The packed ids of runs of text and of their words, found by the tokenizer when first needed."""
 
     def __init__(self, tokenizer):
-        self.cut, self.words = tokenizer.pre_tokenizer.pre_tokenize_str, _Words(tokenizer)
+        super().__init__({"": b""})
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.letters = {b: letter for letter, b in byte_letters().items()}
 
     def __missing__(self, run: str) -> bytes:
-        if PLAIN.fullmatch(run):
-            words = [w.replace(" ", "Ġ") for w in PLAIN_WORDS.findall(run)]
+        if run.isascii() and run[1:].isalpha() and run[0] == " ":
+            ids = self._packed("Ġ" + run[1:])
+        elif not PLAIN.fullmatch(run):
+            ids = array("i", self.tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids).tobytes()
+        elif len(words := PLAIN_WORDS.findall(run)) > 1:
+            ids = b"".join(map(self.__getitem__, words))
         else:
-            words = [w for w, _ in self.cut(run)]
-        self[run] = ids = b"".join(map(self.words.__getitem__, words))
+            ids = self._packed("".join(map(self.letters.__getitem__, run.encode())))
+        self[run] = ids
         return ids
 
+    def _packed(self, word: str) -> bytes:
+        return array("i", [t.id for t in self.model.tokenize(word)]).tobytes()
+
 
 class TextEncoder:
     """Encodes texts with the tokenizers library, which sees each distinct word once where its settings allow that."""
@@ -77,12 +81,20 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed 32-bit integers."""
         if len(self.runs) > REMEMBERED:
-            self.runs.clear()
-        if len(self.runs.words) > REMEMBERED:
-            self.runs.words.clear()
-        whole = [n for n, text in enumerate(texts) if not self.by_words or self.named(text)]
+            self.runs = _Runs(self.tokenizer)
+        whole = [n for n, text in enumerate(texts) if not self.by_words or CUT in text or self.named(text)]
         found = {n: array("i", e.ids).tobytes() for n, e in zip(whole, self.tokenizer.encode_batch_fast([texts[n] for n in whole], add_special_tokens=False))}
-        return [found[n] if n in found else b"".join(map(self.runs.__getitem__, RUNS.findall(text))) for n, text in enumerate(texts)]
+        others = iter(self._by_runs([text for n, text in enumerate(texts) if n not in found]))
+        return [found[n] if n in found else next(others) for n in range(len(texts))]
+
+    def _by_runs(self, texts: list[str]) -> list[bytes]:
+        marked = [CUT.join(RUNS.findall(text)) if WHITE_BEFORE_CUT.search(text) else text.replace(" ", CUT + " ").replace("\n", CUT + "\n") for text in texts]
+        cut = pc.split_pattern(pa.array(marked, pa.large_string()), CUT)
+        runs = cut.flatten().dictionary_encode()
+        ids = pa.array(list(map(self.runs.__getitem__, runs.dictionary.to_numpy(zero_copy_only=False))), pa.large_binary()).take(runs.indices)
+        ends = np.append(0, np.cumsum(pc.binary_length(ids)))[cut.offsets]
+        joined = memoryview(ids.buffers()[2] or b"")
+        return [bytes(joined[a:b]) for a, b in zip(ends[:-1], ends[1:])]
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: bytes, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
