@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from cartwheel.llm.common import MULTIPLIER, gram_hashes, mix, split_words, stor
 #: Words in an anchor; a path spans at most length - ANCHOR + 1 windows.
 ANCHOR = 8
 POSITION_BITS = 24
+#: Texts worked on at once.
+AT_ONCE = 200
 
 
 def _anchor_positions(grams: np.ndarray, width: int) -> np.ndarray:
@@ -44,61 +48,95 @@ def _anchor_positions(grams: np.ndarray, width: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def paths(words: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, content hash, first window and number of windows of each path of a text."""
-    hashes = word_hashes(words)
+class _Texts:
+    """The words of several texts in one list, so that numpy works on all of them at once."""
+
+    def __init__(self, texts: pa.Array):
+        self.words, ends = [], [0]
+        for text in texts.to_pylist():
+            self.words += split_words(text)
+            ends.append(len(self.words))
+        self.ends = np.array(ends)
+        self.counts = np.diff(self.ends)
+
+    def members(self, lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The paths listed for each text: where its text begins and each field as one array."""
+        paths = lists.flatten()
+        begin = np.repeat(self.ends[:-1], pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+        return begin, {field.name: paths.field(field.name).to_numpy() for field in paths.type}
+
+
+def _each_window(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every window of every path: the path's place and the window's number within it."""
+    path = np.repeat(np.arange(len(windows)), windows)
+    return path, np.arange(len(path)) - np.repeat(np.cumsum(windows) - windows, windows)
+
+
+def paths(texts: _Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text, anchor hash, content hash, first window and number of windows of each path."""
+    hashes = word_hashes(texts.words)
     grams = gram_hashes(hashes, ANCHOR)
-    at = _anchor_positions(grams, length - ANCHOR + 1)
-    start = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    windows = np.diff(np.r_[start, len(at)])
+    text, nth = _each_window(np.maximum(texts.counts - length + 1, 0))
+    window = texts.ends[text] + nth
+    # Windows of different texts never share an anchor's position, so a path ends with its text.
+    at = _anchor_positions(grams, length - ANCHOR + 1)[window]
+    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+    start, windows = window[first], np.diff(np.r_[first, len(at)])
     # A prefix sum of hash * multiplier^position gives the content hash of any span.
     power = np.cumprod(np.r_[np.uint64(1), np.full(len(hashes), MULTIPLIER, np.uint64)])
     inverse = np.cumprod(np.r_[np.uint64(1), np.full(len(hashes), pow(MULTIPLIER, -1, 1 << 64), np.uint64)])
     total = np.r_[np.uint64(0), np.cumsum(mix(hashes) * power[:-1])]
     content = mix((total[start + windows + length - 1] - total[start]) * inverse[start] + windows.astype(np.uint64))
-    return grams[at[start]].view(np.int64), content.view(np.int64), start, windows
+    return text[first], grams[at[first]].view(np.int64), content.view(np.int64), nth[first], windows
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), AT_ONCE):
+            yield batch.slice(at, AT_ONCE)
 
 
 def _all_paths(length: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                out = []
-                for key, version, text in zip(*(batch[c][at : at + 500] for c in ("id", "version", "text"))):
-                    words = split_words(text)
-                    if len(words) >= length:
-                        anchor, content, start, windows = paths(words, length)
-                        out.append(pd.DataFrame({"id": key, "version": version, "anchor": anchor, "content": content, "start": start, "windows": windows}))
-                if out:
-                    yield pd.concat(out)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            texts = _Texts(part["text"])
+            if texts.counts.max() >= length:
+                text, anchor, content, start, windows = paths(texts, length)
+                rows = part.select(["id", "version"]).take(pa.array(text))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(anchor), pa.array(content), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32))],
+                                                 ["id", "version", "anchor", "content", "start", "windows"])
     return run
 
 
 def _windows(length: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for text, found in zip(batch["text"], batch["found"]):
-                edges = gram_hashes(word_hashes(split_words(text)), length).view(np.int64)
-                rows = [(x["anchor"], x["content"], x["copies"], i, edges[x["start"] + i]) for x in found for i in range(x["windows"])]
-                yield pd.DataFrame(rows, columns=["anchor", "content", "copies", "nth", "edge"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            texts = _Texts(part["text"])
+            edges = gram_hashes(word_hashes(texts.words), length).view(np.int64)
+            begin, found = texts.members(part["found"])
+            path, nth = _each_window(found["windows"])
+            columns = {name: found[name][path] for name in ("anchor", "content", "copies")} | {"nth": nth.astype(np.int32), "edge": edges[(begin + found["start"])[path] + nth]}
+            yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
 def _kept(length: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for key, text, found in zip(batch["id"], batch["text"], batch["found"]):
-                words = split_words(text)
-                change = np.zeros(len(words) + 1, np.int64)
-                for x in found if found is not None else ():
-                    first = x["start"] + np.flatnonzero(x["repeated"] >> np.arange(x["windows"]) & 1)
-                    np.add.at(change, first, 1)
-                    np.add.at(change, first + length, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                kept = b" ".join(w for w, g in zip(words, gone.tolist()) if not g)
-                rows.append((key, len(words), int(gone.sum()), kept.decode("utf-8", "replace")))
-            yield pd.DataFrame(rows, columns=["id", "n_words", "n_removed", "kept_text"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            texts = _Texts(part["text"])
+            begin, found = texts.members(part["found"])
+            path, nth = _each_window(found["windows"])
+            repeats = found["repeated"][path] >> nth & 1 > 0
+            first = np.unique(((begin + found["start"])[path] + nth)[repeats])
+            change = np.zeros(len(texts.words) + 1, np.int64)
+            change[first] += 1
+            change[first + length] -= 1
+            left = np.cumsum(change[:-1]) == 0
+            n_left = np.diff(np.r_[0, np.cumsum(left)][texts.ends])
+            stays, ends = left.tolist(), texts.ends.tolist()
+            kept = [b" ".join(compress(texts.words[a:b], stays[a:b])).decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(texts.counts), pa.array(texts.counts - n_left), pa.array(kept, pa.string())],
+                                             ["id", "n_words", "n_removed", "kept_text"])
     return run
 
 
@@ -121,18 +159,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def same_text(other: DataFrame):
         return texts["id"].eqNullSafe(other["id"]) & (texts["version"] == other["version"])
 
-    found = texts.mapInPandas(_all_paths(length), f"id {key}, version int, anchor long, content long, start int, windows int")
+    found = texts.mapInArrow(_all_paths(length), f"id {key}, version int, anchor long, content long, start int, windows int")
     counted = store(found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "version", "start", "windows")).alias("example")), "paths")
     branching = counted.groupBy("anchor").agg(F.count("*").alias("paths")).where("paths > 1").select("anchor")
     examples = (counted.join(branching, "anchor").select("example.id", "example.version", F.struct("anchor", "content", "copies", "example.start", "example.windows").alias("path"))
                 .groupBy("id", "version").agg(F.collect_list("path").alias("found")))
     edges = store(texts.join(examples, same_text(examples)).select("text", "found")
-                  .mapInPandas(_windows(length), "anchor long, content long, copies long, nth int, edge long"), "edges")
+                  .mapInArrow(_windows(length), "anchor long, content long, copies long, nth int, edge long"), "edges")
     shared = edges.groupBy("anchor", "edge").agg(F.sum("copies").alias("starts")).where("starts > 1")
     partly = (edges.where("copies = 1").join(shared, ["anchor", "edge"]).groupBy("anchor", "content")
               .agg(F.expr("bit_or(shiftleft(1L, nth))").alias("repeated")))
     marked = counted.where("copies > 1").select("anchor", "content", F.lit(-1).cast("long").alias("repeated")).union(partly)
     spans = (found.join(marked, ["anchor", "content"]).groupBy("id", "version")
              .agg(F.collect_list(F.struct("start", "windows", "repeated")).alias("found")))
-    return (texts.join(spans, same_text(spans), "left").select(texts["id"], "text", "found").mapInPandas(_kept(length), f"id {key}, n_words long, n_removed long, kept_text string")
+    return (texts.join(spans, same_text(spans), "left").select(texts["id"], "text", "found").mapInArrow(_kept(length), f"id {key}, n_words long, n_removed long, kept_text string")
             .withColumnRenamed("id", id_col))
